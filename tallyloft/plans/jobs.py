@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloft.functions.quarters import QUARTER_PATTERN
 from tallyloft.operators.dimensions import calendar_dimension, gender_dimension
 from tallyloft.plans import births as B
 from tallyloft.plans import checks as C
@@ -35,14 +36,23 @@ def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
     return Warehouse.from_folder(spark, base_dir)
 
 
-def data_as_of_year(fact: DataFrame) -> int:
-    """The year after the last quarter present in a fact's ``time_id``."""
-    last = fact.agg(F.max(F.substring("time_id", 1, 4).cast("int"))).first()[0]
+def data_as_of_year(quarters: DataFrame) -> int:
+    """The year after the last well-formed quarter id in column ``time_id``.
+
+    One scan of a single column, aggregated map-side to one value.
+    """
+    q = F.col("time_id")
+    last = quarters.where(q.rlike(QUARTER_PATTERN)).agg(F.max(F.substring(q, 1, 4).cast("int"))).first()[0]
     return (last + 1) if last is not None else datetime.date.today().year
 
 
 def _year(wh: Warehouse, as_of_year: int | None, fact: str = "births") -> int:
-    return as_of_year if as_of_year is not None else data_as_of_year(wh.table(fact))
+    if as_of_year is not None:
+        return as_of_year
+    if fact == "births":
+        lines = wh.raw.birth_sheets.where(F.col("line_no") > 1)
+        return data_as_of_year(lines.select(F.substring_index("line", ",", 1).alias("time_id")))
+    return data_as_of_year(wh.raw.wage_returns.select("time_id"))
 
 
 def _root(spark: SparkSession, root: str | None, label: str) -> str:

@@ -35,6 +35,7 @@ from tallyloft.plans.places import places_dimension_load
 from tallyloft.session import shared_dir
 from tallyloft.sources.raw import table_path
 from tallyloft.sources.tables import TableStore
+from tallyloft.streaming.source import read_parquet_stream
 
 SHEET_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("country", StringType()),
@@ -116,10 +117,7 @@ def start_births_stream(spark: SparkSession, source: str, places: DataFrame, roo
     store = TableStore(spark, root)
     store.create_namespace()
     dims = places_dimension_load(places)
-    reader = spark.readStream.schema(SHEET_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = read_parquet_stream(spark, source, SHEET_SCHEMA, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(store, dims, df, bid))
               .option("checkpointLocation", f"{root}/_stream_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

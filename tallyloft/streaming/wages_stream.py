@@ -29,6 +29,7 @@ from tallyloft.plans.places import places_dimension_load
 from tallyloft.session import shared_dir
 from tallyloft.sources.raw import WAGE_COLUMNS, table_path
 from tallyloft.sources.tables import TableStore
+from tallyloft.streaming.source import read_parquet_stream
 
 RETURN_SCHEMA = StructType([
     StructField("time_id", StringType()), StructField("region", StringType()),
@@ -98,10 +99,7 @@ def start_wages_stream(spark: SparkSession, source: str, places: DataFrame, root
     store.create_namespace()
     dims = places_dimension_load(places)
     genders = gender_dimension(spark)
-    reader = spark.readStream.schema(RETURN_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = read_parquet_stream(spark, source, RETURN_SCHEMA, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: process_batch(store, dims, genders, df, bid))
               .option("checkpointLocation", f"{root}/_stream_checkpoint"))
