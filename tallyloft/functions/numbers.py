@@ -31,16 +31,14 @@ def is_int32_text(c) -> Column:
     NULL input gives NULL, so callers decide how a missing value counts.
     """
     c = _col(c)
-    digits = F.regexp_replace(c, r"^[+-]?0*", "")
-    shaped = c.rlike(INT_TEXT_PATTERN) & (F.length(digits) <= 10)
-    value = F.when(shaped, c.try_cast("bigint"))
-    return shaped & F.coalesce(value.between(INT32_MIN, INT32_MAX), F.lit(False))
+    # The pattern rules out spaces and decimals; the 32-bit cast rules out overflow.
+    return c.rlike(INT_TEXT_PATTERN) & c.try_cast("int").isNotNull()
 
 
 def to_int32(c) -> Column:
     """The 32-bit integer a strict integer text stands for, else NULL."""
     c = _col(c)
-    return F.when(is_int32_text(c), c.try_cast("bigint").cast("int"))
+    return F.when(c.rlike(INT_TEXT_PATTERN), c.try_cast("int"))
 
 
 def strict_int32(c, what: str = "value") -> Column:
@@ -51,7 +49,7 @@ def strict_int32(c, what: str = "value") -> Column:
     """
     c = _col(c)
     return (F.when(c.isNull(), F.lit(None).cast("int"))
-            .when(is_int32_text(c), c.try_cast("bigint").cast("int"))
+            .when(is_int32_text(c), c.try_cast("int"))
             .otherwise(F.raise_error(F.concat(F.lit(f"not an integer {what}: '"), c, F.lit("'")))))
 
 

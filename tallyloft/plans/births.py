@@ -47,8 +47,12 @@ def distinct_lines(sheets: DataFrame) -> DataFrame:
     repeated-quarter window reuse this one shuffle.
     """
     first = F.substring_index(F.col("line"), ",", 1)
+    # An explicit partition count: each line expands into one row per column,
+    # so its cost follows the cell count, not the few bytes adaptive
+    # execution would size partitions by.
+    n = int(sheets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (sheets.withColumn("first_field", first)
-            .repartition("source_file", "first_field")
+            .repartition(n, "source_file", "first_field")
             .dropDuplicates(["source_file", "country", "received_at", "line_no", "line", "first_field"]))
 
 
@@ -59,43 +63,46 @@ def header_rows(lines: DataFrame) -> DataFrame:
     first. ``areas`` lists the spliced areas: a ``N (to Y)`` column paired with
     a ``N (from Z)`` column becomes area ``N`` at the 'to' position, reading
     the 'from' position when the 'to' cell is empty; the paired 'from' entry
-    disappears. Pairing is computed once per file, not once per line.
+    disappears. Pairing is a self-join of the header columns on the base
+    name, computed once per file over header columns only (never per line).
     """
     h = lines.where(F.col("line_no") == 1).select(
         "source_file", _fields(F.col("line")).alias("hfields"))
     names = F.slice(F.col("hfields"), 2, F.greatest(F.size("hfields") - 1, F.lit(0)))
-    cols = F.transform(names, lambda n, i: F.struct(
-        (i + 1).cast("int").alias("position"), n.alias("column_name"),
-        F.regexp_extract(n, _TO, 1).alias("to_base"),
-        F.regexp_extract(n, _FROM, 1).alias("from_base")))
-    h = h.withColumn("__cols", cols)
-
-    def partner_of(c):
-        partners = F.filter(F.col("__cols"), lambda x: (c["to_base"] != "") & (x["from_base"] == c["to_base"]))
-        return F.try_element_at(partners, F.lit(1))["position"]
-
-    def is_paired_from(c):
-        return (c["from_base"] != "") & F.exists(
-            F.col("__cols"), lambda x: x["to_base"] == c["from_base"])
-
-    areas = F.transform(
-        F.filter(F.col("__cols"), lambda c: ~is_paired_from(c)),
-        lambda c: F.struct(
-            c["position"].alias("position"),
-            F.when(partner_of(c).isNotNull(), c["to_base"]).otherwise(c["column_name"]).alias("area"),
-            partner_of(c).alias("partner")))
-    return h.select(
-        "source_file", "hfields",
-        F.transform(F.col("__cols"), lambda c: F.struct(c["position"].alias("position"),
-                                                        c["column_name"].alias("column_name"))).alias("columns"),
-        areas.alias("areas"))
+    cols = (h.select("source_file", F.posexplode(names).alias("pos", "column_name"))
+            .select("source_file", (F.col("pos") + 1).cast("int").alias("position"), "column_name",
+                    F.regexp_extract("column_name", _TO, 1).alias("to_base"),
+                    F.regexp_extract("column_name", _FROM, 1).alias("from_base")))
+    tos = cols.where(F.col("to_base") != "").select(
+        "source_file", F.col("position").alias("to_pos"), F.col("to_base").alias("base"))
+    froms = cols.where(F.col("from_base") != "").select(
+        "source_file", F.col("position").alias("from_pos"), F.col("from_base").alias("base"))
+    pairs = tos.join(froms, ["source_file", "base"])
+    partner = pairs.groupBy("source_file", F.col("to_pos").alias("position")).agg(
+        F.min("from_pos").alias("partner"))
+    paired_from = pairs.select("source_file", F.col("from_pos").alias("position")).distinct()
+    areas = (cols.join(paired_from, ["source_file", "position"], "left_anti")
+             .join(partner, ["source_file", "position"], "left")
+             .select("source_file", F.struct(
+                 "position",
+                 F.when(F.col("partner").isNotNull(), F.col("to_base")).otherwise(F.col("column_name")).alias("area"),
+                 "partner").alias("a"))
+             .groupBy("source_file").agg(F.sort_array(F.collect_list("a")).alias("areas")))
+    columns = (cols.groupBy("source_file")
+               .agg(F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("columns")))
+    empty_cols = F.array().cast("array<struct<position:int,column_name:string>>")
+    empty_areas = F.array().cast("array<struct<position:int,area:string,partner:int>>")
+    return (h.join(columns, "source_file", "left").join(areas, "source_file", "left")
+            .select("source_file", "hfields",
+                    F.coalesce("columns", empty_cols).alias("columns"),
+                    F.coalesce("areas", empty_areas).alias("areas")))
 
 
 def _count_at(fields: Column, position: Column) -> Column:
     """The count in header position ``position`` (field ``position + 1``)."""
     raw = F.element_at(fields, position + 1)
     return (F.when(raw == "", F.lit(None).cast("int"))
-            .when(is_int32_text(raw), raw.try_cast("bigint").cast("int"))
+            .when(is_int32_text(raw), raw.try_cast("int"))
             .otherwise(F.raise_error(F.concat(F.lit("non-integer birth count '"), raw, F.lit("'")))))
 
 
@@ -286,27 +293,36 @@ def births_annual_totals(births: DataFrame, calendar: DataFrame) -> DataFrame:
             .where(F.col("births").isNotNull()))
 
 
-def births_wide_staging(sheets: DataFrame) -> DataFrame:
-    """One wide staging table: a row per (file, quarter), a column per area name.
+def wide_staging_columns(sheets: DataFrame) -> DataFrame:
+    """The wide staging table's columns: one per area name ignoring case.
+
+    ``ordinal`` is the order in which names first appear (received_at,
+    file, header position); ``column_name`` is the first spelling seen and
+    ``key`` the upper-cased name used in :func:`births_wide_staging`.
+    """
+    cols = (sheets.where(F.col("line_no") == 1).select("source_file", "received_at", "line").dropDuplicates()
+            .select("source_file", "received_at",
+                    F.posexplode(F.slice(_fields(F.col("line")), 2, F.greatest(
+                        F.size(_fields(F.col("line"))) - 1, F.lit(0)))).alias("pos", "column_name")))
+    first = (cols.groupBy(F.upper("column_name").alias("key"))
+             .agg(F.min(F.struct("received_at", "source_file", "pos", "column_name")).alias("s")))
+    return first.select(F.row_number().over(Window.orderBy("s")).alias("ordinal"), "key",
+                        F.col("s.column_name").alias("column_name"))
+
 
-    Column names are compared ignoring case and appear in arrival order
-    (received_at, file, position), spelled as first seen. The names are
-    schema, so only the distinct name list reaches the driver; every row is
-    built from its own line with a map lookup, without a shuffle.
+def births_wide_staging(sheets: DataFrame) -> DataFrame:
+    """One wide staging row per (file, quarter) holding every area's count.
+
+    The wide row is a map from upper-cased area name (names compare
+    ignoring case) to the cell's count, NULL for an empty cell; a new header
+    name simply adds a key, as a new column would. ``counts[name]`` reads one
+    column; :func:`wide_staging_columns` lists the columns in arrival order.
+    A map keeps the staging narrow in the plan: real columns would make the
+    schema grow with every distinct area name in the data (thousands per unit
+    of scale, nearly all empty on any row). Each row is built from its own
+    line, with no shuffle.
     """
     p = parsed_lines(sheets)
-    first_seen = (p.select("received_at", "source_file", F.explode("columns").alias("c"))
-                  .groupBy(F.upper("c.column_name").alias("key"))
-                  .agg(F.min(F.struct("received_at", "source_file", "c.position", "c.column_name")).alias("s"))
-                  .orderBy("s").select("key", "s.column_name").collect())
-    cells = F.map_from_entries(F.transform("columns", lambda c: F.struct(
+    counts = F.map_from_entries(F.transform("columns", lambda c: F.struct(
         F.upper(c["column_name"]), _count_at(F.col("fields"), c["position"]))))
-    base = p.select("source_file", "country", "received_at", "time_id", cells.alias("m"))
-    taken = {"source_file", "country", "received_at", "time_id"}
-    out = [F.col("source_file"), F.col("country"), F.col("received_at"), F.col("time_id")]
-    for key, name in first_seen:
-        if name.upper() in {t.upper() for t in taken}:
-            continue
-        taken.add(name)
-        out.append(F.element_at(F.col("m"), F.lit(key)).alias(name))
-    return base.select(*out)
+    return p.select("source_file", "country", "received_at", "time_id", counts.alias("counts"))
