@@ -15,10 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
-#: A value that never occurs in the data, so only truly empty fields become NULL.
-_NO_NULL_SENTINEL = "\u0000<null>\u0000"
-
-
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                    header: bool = True) -> DataFrame:
     """Load delimited text into declared types; fields bind by position.
@@ -42,12 +38,12 @@ def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[tuple[str
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Load a delimited file with a header as text columns, keeping leading zeros.
 
-    Empty fields are ``''`` rather than NULL, so a later blank-to-NULL pass sees
-    the data as delivered.
+    Every cell is text and a blank cell is ``''`` (quoted or not), so a later
+    blank-to-NULL pass sees the data as delivered.
     """
-    return (spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-            .option("mode", "FAILFAST").option("nullValue", _NO_NULL_SENTINEL)
-            .option("emptyValue", "").option("escape", '"').csv(path))
+    df = (spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+          .option("mode", "FAILFAST").option("emptyValue", "").option("escape", '"').csv(path))
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -81,5 +77,11 @@ def _type(name: str):
 
 
 def validate_all_columns(df: DataFrame) -> int:
-    """Parse every column of every row (a plain count would skip parsing)."""
-    return df.select(F.count(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).first()[0]
+    """Parse every column of every row and return the row count.
+
+    A plain ``count()`` (or a count of a struct, which is never NULL) lets the
+    reader skip parsing; counting each column's values forces every field
+    through its declared type, so ``FAILFAST`` sees every bad value.
+    """
+    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(f"`{c}`")) for c in df.columns]).first()
+    return counts[0]
