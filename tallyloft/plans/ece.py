@@ -71,7 +71,7 @@ def ece_duplicate_services(directory: DataFrame) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
-def _classified(directory: DataFrame, places_dim: DataFrame) -> DataFrame:
+def classify_services(directory: DataFrame, places_dim: DataFrame) -> DataFrame:
     """Distinct directory rows, cleaned and typed, with the first rule each breaks.
 
     Rules in order: ``bad_integer``, ``unmatched_city``, ``clashing_id``
@@ -98,7 +98,12 @@ def _classified(directory: DataFrame, places_dim: DataFrame) -> DataFrame:
 
 def ece_directory_load(directory: DataFrame, places_dim: DataFrame) -> DataFrame:
     """The kindergartens table: one cleaned, typed row per service id."""
-    c = _classified(directory, places_dim).where(F.col("reason").isNull())
+    return kindergartens_from(classify_services(directory, places_dim))
+
+
+def kindergartens_from(classified: DataFrame) -> DataFrame:
+    """The kindergartens table from rows of :func:`classify_services`."""
+    c = classified.where(F.col("reason").isNull())
     cols = []
     for name in KINDERGARTEN_COLUMNS:
         if name in INT_COLUMNS:
@@ -112,7 +117,12 @@ def ece_directory_load(directory: DataFrame, places_dim: DataFrame) -> DataFrame
 
 def ece_directory_quarantine(directory: DataFrame, places_dim: DataFrame) -> DataFrame:
     """Distinct directory rows the load rejects: id and city as written, and why."""
-    return (_classified(directory, places_dim).where(F.col("reason").isNotNull())
+    return services_quarantine_from(classify_services(directory, places_dim))
+
+
+def services_quarantine_from(classified: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`classify_services`."""
+    return (classified.where(F.col("reason").isNotNull())
             .select(F.col("raw_ece_id").alias("ece_id"), F.col("raw_add1_city").alias("add1_city"), "reason"))
 
 

@@ -24,7 +24,7 @@ def city_label(df: DataFrame) -> Column:
     return concat_strict(F.col("city_ascii"), F.lit(", "), F.col("country"))
 
 
-def _with_rule(places: DataFrame) -> DataFrame:
+def classify_places(places: DataFrame) -> DataFrame:
     """Every places row with ``city_country`` and the first rule it breaks (or NULL)."""
     id_counts = (places.where(F.col("id").isNotNull())
                  .groupBy("id").agg(F.count(F.lit(1)).alias("__id_rows")))
@@ -45,13 +45,22 @@ def places_dimension_load(places: DataFrame) -> DataFrame:
     Invalid rows (NULL or shared id, NULL label, over-long text) are left out;
     :func:`places_quarantine` lists them with the rule they broke.
     """
-    return _with_rule(places).where(F.col("rule").isNull()).select(*DIM_CITIES_COLUMNS)
+    return cities_from(classify_places(places))
+
+
+def cities_from(classified: DataFrame) -> DataFrame:
+    """The city dimension from rows of :func:`classify_places`."""
+    return classified.where(F.col("rule").isNull()).select(*DIM_CITIES_COLUMNS)
 
 
 def places_quarantine(places: DataFrame) -> DataFrame:
     """Places rows the dimension load rejects, with the first rule broken."""
-    return (_with_rule(places).where(F.col("rule").isNotNull())
-            .select(*[c for c in places.columns], "rule"))
+    return places_quarantine_from(classify_places(places), places.columns)
+
+
+def places_quarantine_from(classified: DataFrame, raw_columns) -> DataFrame:
+    """The rejected rows of :func:`classify_places`, with the raw columns."""
+    return classified.where(F.col("rule").isNotNull()).select(*raw_columns, "rule")
 
 
 def population_snapshot_load(places: DataFrame, calendar: DataFrame, period: str = "2020Q4") -> DataFrame:
@@ -60,10 +69,15 @@ def population_snapshot_load(places: DataFrame, calendar: DataFrame, period: str
     Fails if ``period`` is not a quarter of the calendar. Rows the city
     dimension rejects are left out, so every ``city_id`` has a parent.
     """
+    return population_from(classify_places(places), calendar, period)
+
+
+def population_from(classified: DataFrame, calendar: DataFrame, period: str = "2020Q4") -> DataFrame:
+    """The population snapshot from rows of :func:`classify_places`."""
     if not calendar.where(F.col("time_id") == period).limit(1).collect():
         raise ValueError(f"period {period} is not a quarter of the calendar "
                          f"{CALENDAR_START}-{CALENDAR_END}")
-    kept = _with_rule(places).where(F.col("rule").isNull())
+    kept = classified.where(F.col("rule").isNull())
     return kept.select(F.lit(period).alias("time_id"), F.col("id").alias("city_id"),
                        F.col("population").cast("bigint").alias("population"))
 

@@ -42,7 +42,7 @@ def wage_region_lookup_scoped(returns: DataFrame, places: DataFrame) -> DataFram
     return with_city_id(pairs, places).select("region", "country", "city_id", "matches")
 
 
-def _classified(returns: DataFrame, places_dim: DataFrame, genders: DataFrame) -> DataFrame:
+def classify_returns(returns: DataFrame, places_dim: DataFrame, genders: DataFrame) -> DataFrame:
     """Distinct returns with their keys and the first rule each breaks (or NULL).
 
     A key whose rows carry more than one different pay pair is conflicting;
@@ -64,7 +64,12 @@ def _classified(returns: DataFrame, places_dim: DataFrame, genders: DataFrame) -
 
 def wage_returns_load(returns: DataFrame, places_dim: DataFrame, genders: DataFrame) -> DataFrame:
     """The earnings fact: one row per (time_id, city_id, gender_id), pay as given."""
-    c = _classified(returns, places_dim, genders).where(F.col("reason").isNull())
+    return earnings_from(classify_returns(returns, places_dim, genders))
+
+
+def earnings_from(classified: DataFrame) -> DataFrame:
+    """The earnings fact from rows of :func:`classify_returns`."""
+    c = classified.where(F.col("reason").isNull())
     return (c.select("time_id", "city_id", F.col("gender_id").cast("smallint"),
                      "ordinary_time_weekly", "overtime_weekly")
             .dropDuplicates(["time_id", "city_id", "gender_id"]))
@@ -72,7 +77,12 @@ def wage_returns_load(returns: DataFrame, places_dim: DataFrame, genders: DataFr
 
 def wage_returns_quarantine(returns: DataFrame, places_dim: DataFrame, genders: DataFrame) -> DataFrame:
     """Distinct returns the earnings load rejects, with the first rule broken."""
-    return (_classified(returns, places_dim, genders).where(F.col("reason").isNotNull())
+    return returns_quarantine_from(classify_returns(returns, places_dim, genders))
+
+
+def returns_quarantine_from(classified: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`classify_returns`."""
+    return (classified.where(F.col("reason").isNotNull())
             .select(*QUARANTINE_COLUMNS))
 
 

@@ -109,13 +109,28 @@ def _key_checks(name: str, store: TableStore):
     return check
 
 
+#: Raw rows classified once per load (kept, or the first rule broken). A table
+#: and its quarantine both read one staged copy, so the raw input is
+#: de-duplicated and looked up once rather than once per output.
+CLASSIFY = {
+    "places": lambda wh: P.classify_places(wh.raw.places),
+    "returns": lambda wh: W.classify_returns(wh.raw.wage_returns, wh.dim_cities, wh.dim_gender),
+    "services": lambda wh: E.classify_services(wh.raw.ece_directory, wh.dim_cities),
+}
+
+#: Tables built from staged classifications; ``c(kind)`` returns the staged rows.
+FROM_STAGED = {
+    "dim_cities": lambda wh, c: P.cities_from(c("places")),
+    "population": lambda wh, c: P.population_from(c("places"), wh.dim_times, wh.period),
+    "earnings": lambda wh, c: W.earnings_from(c("returns")),
+    "kindergartens": lambda wh, c: E.kindergartens_from(c("services")),
+}
+
 QUARANTINES = {
-    "dim_cities": ("quarantine_places", lambda wh: P.places_quarantine(wh.raw.places)),
-    "births": ("quarantine_births", lambda wh: B.births_quarantine(wh.raw.birth_sheets, wh.dim_cities)),
-    "earnings": ("quarantine_earnings",
-                 lambda wh: W.wage_returns_quarantine(wh.raw.wage_returns, wh.dim_cities, wh.dim_gender)),
-    "kindergartens": ("quarantine_kindergartens",
-                      lambda wh: E.ece_directory_quarantine(wh.raw.ece_directory, wh.dim_cities)),
+    "dim_cities": ("quarantine_places", lambda wh, c: P.places_quarantine_from(c("places"), wh.raw.places.columns)),
+    "births": ("quarantine_births", lambda wh, c: B.births_quarantine(wh.raw.birth_sheets, wh.dim_cities)),
+    "earnings": ("quarantine_earnings", lambda wh, c: W.returns_quarantine_from(c("returns"))),
+    "kindergartens": ("quarantine_kindergartens", lambda wh, c: E.services_quarantine_from(c("services"))),
 }
 
 SORT_KEYS = {"births": ["time_id", "city_id"], "earnings": ["time_id", "city_id", "gender_id"],
@@ -134,6 +149,17 @@ def warehouse_load(spark: SparkSession, raw: RawInputs, root: str, stop_after: s
     store = TableStore(spark, root)
     store.create_namespace()
     wh = Warehouse(spark, raw, period=period)
+    staged: dict[str, DataFrame] = {}
+
+    def classified(kind: str) -> DataFrame:
+        # Written under the store's scratch folder (shared storage), which
+        # also cuts the lineage both outputs would otherwise recompute.
+        if kind not in staged:
+            path = store.scratch(f"classified_{kind}")
+            CLASSIFY[kind](wh).write.parquet(path)
+            staged[kind] = spark.read.parquet(path)
+        return staged[kind]
+
     try:
         for name in TABLES:
             if name in ("population", "births", "earnings", "kindergartens"):
@@ -146,10 +172,10 @@ def warehouse_load(spark: SparkSession, raw: RawInputs, root: str, stop_after: s
             if name in QUARANTINES:
                 qname, build = QUARANTINES[name]
                 if not store.exists(qname):
-                    store.publish(qname, build(wh))
+                    store.publish(qname, build(wh, classified))
             if not store.exists(name):
-                store.publish(name, wh.table(name), sort_by=SORT_KEYS[name],
-                              validate=_key_checks(name, store))
+                df = FROM_STAGED[name](wh, classified) if name in FROM_STAGED else wh.table(name)
+                store.publish(name, df, sort_by=SORT_KEYS[name], validate=_key_checks(name, store))
             if stop_after == name:
                 raise StopRequested(name)
     finally:

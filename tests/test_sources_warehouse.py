@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tallyloft.plans import jobs
-from tallyloft.plans.warehouse import StopRequested, warehouse_load
+from tallyloft.plans.ece import ece_directory_quarantine
+from tallyloft.plans.places import places_quarantine
+from tallyloft.plans.wages import wage_returns_quarantine
+from tallyloft.plans.warehouse import StopRequested, Warehouse, warehouse_load
 from tallyloft.sources.csv import (
     read_csv_columns, read_csv_strings, read_csv_typed, read_text_lines, read_wide_csv,
     validate_all_columns,
@@ -81,6 +86,34 @@ def test_warehouse_load_restarts_without_duplicates(spark, scratch):
     assert store.read("quarantine_births").count() == TableStore(spark, f"{scratch}/wh2").read("quarantine_births").count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_published_tables_equal_the_standalone_loads(spark, scratch, folder):
+    base = data_root() / folder
+    if not base.exists():
+        pytest.skip(f"no {folder} tables")
+    raw = RawInputs(spark, str(base))
+    root = f"{scratch}/wh"
+    warehouse_load(spark, raw, root)
+    store = TableStore(spark, root)
+    wh = Warehouse(spark, raw)
+    wh.__dict__["dim_cities"] = store.read("dim_cities")
+    expected = {
+        "dim_cities": wh.dim_cities,
+        "population": wh.population,
+        "earnings": wh.earnings,
+        "kindergartens": wh.kindergartens,
+        "quarantine_places": places_quarantine(raw.places),
+        "quarantine_earnings": wage_returns_quarantine(raw.wage_returns, wh.dim_cities, wh.dim_gender),
+        "quarantine_kindergartens": ece_directory_quarantine(raw.ece_directory, wh.dim_cities),
+    }
+    for name, df in expected.items():
+        published = store.read(name)
+        got = Counter(map(tuple, published.collect()))
+        assert got == Counter(map(tuple, df.select(*published.columns).collect())), name
+    # The staged classifications are scratch: nothing of them is left behind.
+    assert not store._exists(f"{root}/_staging") or not store._children(f"{root}/_staging")
+
+
 REPORTS = ["annual_growth_report", "wage_growth_report", "facilities_population_report",
            "capacity_coverage_report", "capacity_coverage_corrected", "births_fact", "kindergartens_table"]
 
