@@ -189,7 +189,11 @@ def births_area_key_lookup(sheets: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _unmatched(spliced: DataFrame, places: DataFrame) -> DataFrame:
-    keyed = lookup(spliced, area_index(places), {"country": F.col("country"), "area": F.col("area")})
+    return unmatched_from(lookup(spliced, area_index(places), {"country": F.col("country"), "area": F.col("area")}))
+
+
+def unmatched_from(keyed: DataFrame) -> DataFrame:
+    """Areas of keyed cells (see :func:`keyed_births`) that match no place."""
     return (keyed.where(F.col("matches") == 0)
             .groupBy("source_file", "country", "area")
             .agg(F.count(F.lit(1)).alias("cells"), F.count("births_count").alias("observed")))
@@ -260,12 +264,22 @@ def births_load(sheets: DataFrame, places_dim: DataFrame, calendar: DataFrame) -
     unmatched areas are left out (see :func:`births_quarantine`), and every
     time_id must be a calendar quarter.
     """
-    return check_quarters(latest_per_key(keyed_births(sheets, places_dim)), calendar)
+    return births_from(keyed_births(sheets, places_dim), calendar)
+
+
+def births_from(keyed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The births fact from keyed cells (see :func:`keyed_births`)."""
+    return check_quarters(latest_per_key(keyed), calendar)
 
 
 def births_quarantine(sheets: DataFrame, places_dim: DataFrame) -> DataFrame:
     """What the births load leaves out: unmatched areas, and files with no header."""
-    unmatched = _unmatched(spliced_cells(sheets), places_dim).withColumn("reason", F.lit("unmatched_area"))
+    return births_quarantine_from(keyed_births(sheets, places_dim), sheets)
+
+
+def births_quarantine_from(keyed: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The births quarantine from keyed cells, plus the raw sheets' headless files."""
+    unmatched = unmatched_from(keyed).withColumn("reason", F.lit("unmatched_area"))
     lines = sheets.select("source_file", "country", "line_no").distinct()
     headless = (lines.groupBy("source_file", "country")
                 .agg(F.count_if(F.col("line_no") == 1).alias("h"), F.count(F.lit(1)).alias("n"))

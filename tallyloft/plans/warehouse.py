@@ -109,11 +109,13 @@ def _key_checks(name: str, store: TableStore):
     return check
 
 
-#: Raw rows classified once per load (kept, or the first rule broken). A table
-#: and its quarantine both read one staged copy, so the raw input is
-#: de-duplicated and looked up once rather than once per output.
+#: Raw rows classified once per load (kept, or the first rule broken; for the
+#: sheets, every cell with its place id). A table and its quarantine both read
+#: one staged copy, so the raw input is parsed, de-duplicated and looked up
+#: once rather than once per output.
 CLASSIFY = {
     "places": lambda wh: P.classify_places(wh.raw.places),
+    "births": lambda wh: B.keyed_births(wh.raw.birth_sheets, wh.dim_cities),
     "returns": lambda wh: W.classify_returns(wh.raw.wage_returns, wh.dim_cities, wh.dim_gender),
     "services": lambda wh: E.classify_services(wh.raw.ece_directory, wh.dim_cities),
 }
@@ -122,13 +124,14 @@ CLASSIFY = {
 FROM_STAGED = {
     "dim_cities": lambda wh, c: P.cities_from(c("places")),
     "population": lambda wh, c: P.population_from(c("places"), wh.dim_times, wh.period),
+    "births": lambda wh, c: B.births_from(c("births"), wh.dim_times),
     "earnings": lambda wh, c: W.earnings_from(c("returns")),
     "kindergartens": lambda wh, c: E.kindergartens_from(c("services")),
 }
 
 QUARANTINES = {
     "dim_cities": ("quarantine_places", lambda wh, c: P.places_quarantine_from(c("places"), wh.raw.places.columns)),
-    "births": ("quarantine_births", lambda wh, c: B.births_quarantine(wh.raw.birth_sheets, wh.dim_cities)),
+    "births": ("quarantine_births", lambda wh, c: B.births_quarantine_from(c("births"), wh.raw.birth_sheets)),
     "earnings": ("quarantine_earnings", lambda wh, c: W.returns_quarantine_from(c("returns"))),
     "kindergartens": ("quarantine_kindergartens", lambda wh, c: E.services_quarantine_from(c("services"))),
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tallyloft.plans import jobs
+from tallyloft.plans.births import births_quarantine
 from tallyloft.plans.ece import ece_directory_quarantine
 from tallyloft.plans.places import places_quarantine
 from tallyloft.plans.wages import wage_returns_quarantine
@@ -102,6 +103,8 @@ def test_published_tables_equal_the_standalone_loads(spark, scratch, folder):
         "population": wh.population,
         "earnings": wh.earnings,
         "kindergartens": wh.kindergartens,
+        "births": wh.births,
+        "quarantine_births": births_quarantine(raw.birth_sheets, wh.dim_cities),
         "quarantine_places": places_quarantine(raw.places),
         "quarantine_earnings": wage_returns_quarantine(raw.wage_returns, wh.dim_cities, wh.dim_gender),
         "quarantine_kindergartens": ece_directory_quarantine(raw.ece_directory, wh.dim_cities),
