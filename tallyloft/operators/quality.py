@@ -10,6 +10,7 @@ sample rows ever reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,16 +91,48 @@ def assert_no_rows(violations: DataFrame, what: str, sample: int = 5) -> None:
         raise IntegrityError(f"{what}: {[r.asDict() for r in rows]}")
 
 
+def assert_all(checks: Sequence[tuple[DataFrame, str]], sample: int = 5) -> None:
+    """Run several violation queries as one job; fail naming every broken rule.
+
+    Each query contributes at most ``sample`` rows (as JSON text), so the
+    driver receives a bounded handful whatever the data size.
+    """
+    if not checks:
+        return
+    parts = [v.limit(sample).select(
+        F.lit(what).alias("rule"),
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in v.columns])).alias("row"))
+        for v, what in checks]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    if rows:
+        found: dict[str, list[str]] = {}
+        for r in rows:
+            found.setdefault(r.rule, []).append(r.row)
+        raise IntegrityError("; ".join(f"{rule}: {examples}" for rule, examples in found.items()))
+
+
+def primary_key_check(df: DataFrame, keys: Sequence[str], table: str) -> tuple[DataFrame, str]:
+    return primary_key_violations(df, keys), f"primary key {table}({', '.join(keys)})"
+
+
+def not_null_check(df: DataFrame, cols: Sequence[str], table: str) -> tuple[DataFrame, str]:
+    return df.where(_any_null(cols)).select(*cols), f"not-null {table}({', '.join(cols)})"
+
+
+def foreign_key_check(child: DataFrame, parent: DataFrame, keys: Mapping[str, str],
+                      child_table: str, parent_table: str) -> tuple[DataFrame, str]:
+    bad = foreign_key_violations(child.select(*keys.keys()), parent, keys)
+    return bad, f"foreign key {child_table}({', '.join(keys)}) -> {parent_table}"
+
+
 def assert_primary_key(df: DataFrame, keys: Sequence[str], table: str) -> None:
-    assert_no_rows(primary_key_violations(df, keys), f"primary key {table}({', '.join(keys)})")
+    assert_all([primary_key_check(df, keys, table)])
 
 
 def assert_not_null(df: DataFrame, cols: Sequence[str], table: str) -> None:
-    cond = _any_null(cols)
-    assert_no_rows(df.where(cond).select(*cols), f"not-null {table}({', '.join(cols)})")
+    assert_all([not_null_check(df, cols, table)])
 
 
 def assert_foreign_key(child: DataFrame, parent: DataFrame, keys: Mapping[str, str],
                        child_table: str, parent_table: str) -> None:
-    bad = foreign_key_violations(child.select(*keys.keys()), parent, keys)
-    assert_no_rows(bad, f"foreign key {child_table}({', '.join(keys)}) -> {parent_table}")
+    assert_all([foreign_key_check(child, parent, keys, child_table, parent_table)])

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloft.operators.dimensions import CALENDAR_END, CALENDAR_START, calendar_dimension, gender_dimension
-from tallyloft.operators.quality import assert_foreign_key, assert_not_null, assert_primary_key, assert_no_rows
+from tallyloft.operators.quality import (
+    assert_all, foreign_key_check, not_null_check, primary_key_check, unique_violations,
+)
 from tallyloft.plans import births as B
 from tallyloft.plans import ece as E
 from tallyloft.plans import places as P
@@ -86,26 +88,26 @@ def _key_checks(name: str, store: TableStore):
 
     def check(df: DataFrame) -> None:
         if name == "dim_times":
-            assert_primary_key(df, ["time_id"], name)
-            assert_not_null(df, [c for c in df.columns], name)
+            checks = [primary_key_check(df, ["time_id"], name), not_null_check(df, df.columns, name)]
         elif name == "dim_gender":
-            assert_primary_key(df, ["gender_id"], name)
-            assert_no_rows(df.groupBy("sex").count().where("count > 1"), "unique dim_gender(sex)")
-            assert_not_null(df, ["sex"], name)
+            checks = [primary_key_check(df, ["gender_id"], name),
+                      (unique_violations(df, ["sex"]), "unique dim_gender(sex)"),
+                      not_null_check(df, ["sex"], name)]
         elif name == "dim_cities":
-            assert_primary_key(df, ["id"], name)
-            assert_not_null(df, ["city_country"], name)
+            checks = [primary_key_check(df, ["id"], name), not_null_check(df, ["city_country"], name)]
         else:
             d = dims()
             keys = {"population": ["time_id", "city_id"], "births": ["time_id", "city_id"],
                     "earnings": ["time_id", "city_id", "gender_id"], "kindergartens": ["ece_id"]}[name]
-            assert_primary_key(df, keys, name)
+            checks = [primary_key_check(df, keys, name)]
             if "time_id" in df.columns:
-                assert_not_null(df, ["time_id"], name)
-                assert_foreign_key(df, d["dim_times"], {"time_id": "time_id"}, name, "dim_times")
-            assert_foreign_key(df, d["dim_cities"], {"city_id": "id"}, name, "dim_cities")
+                checks.append(not_null_check(df, ["time_id"], name))
+                checks.append(foreign_key_check(df, d["dim_times"], {"time_id": "time_id"}, name, "dim_times"))
+            checks.append(foreign_key_check(df, d["dim_cities"], {"city_id": "id"}, name, "dim_cities"))
             if name == "earnings":
-                assert_foreign_key(df, d["dim_gender"], {"gender_id": "gender_id"}, name, "dim_gender")
+                checks.append(foreign_key_check(df, d["dim_gender"], {"gender_id": "gender_id"}, name,
+                                                "dim_gender"))
+        assert_all(checks)
     return check
 
 

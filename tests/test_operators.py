@@ -9,8 +9,9 @@ from tallyloft.operators.dimensions import calendar_dimension, extend_calendar,
 from tallyloft.operators.keys import cascade_key_update, restrict_delete
 from tallyloft.operators.lookup import key_index, lookup
 from tallyloft.operators.quality import (
-    IntegrityError, assert_primary_key, foreign_key_violations, length_violations, null_counts,
-    primary_key_violations, unique_violations,
+    IntegrityError, assert_all, assert_primary_key, foreign_key_check, foreign_key_violations,
+    length_violations, not_null_check, null_counts, primary_key_check, primary_key_violations,
+    unique_violations,
 )
 from tallyloft.operators.reshape import (
     add_missing_columns, drop_columns_strict, splice_columns, unpivot_wide,
@@ -88,6 +89,19 @@ def test_key_checks(spark):
     assert counts == {"k": (1, 4), "v": (0, 4)}
 
 
+def test_checks_run_together_and_name_every_broken_rule(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (3, None)], "k int, v string")
+    parent = spark.createDataFrame([(1,)], "k int")
+    clean = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert_all([primary_key_check(clean, ["k"], "t"), not_null_check(clean, ["v"], "t"),
+                foreign_key_check(clean, parent, {"k": "k"}, "t", "p")])
+    with pytest.raises(IntegrityError) as err:
+        assert_all([primary_key_check(df, ["k"], "t"), not_null_check(df, ["v"], "t"),
+                    foreign_key_check(df, parent, {"k": "k"}, "t", "p")])
+    text = str(err.value)
+    assert "primary key t(k)" in text and "not-null t(v)" in text and "foreign key t(k) -> p" in text
+
+
 def test_foreign_key_null_is_not_a_violation(spark):
     child = spark.createDataFrame([(1,), (None,), (7,)], "city_id long")
     parent = spark.createDataFrame([(1,), (2,)], "id long")
