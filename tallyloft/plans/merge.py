@@ -38,13 +38,12 @@ def merge_births(store: TableStore, incoming: DataFrame) -> DataFrame:
     Returns the change list, computed from the version before the merge.
     """
     existing = store.read("births")
-    changes = births_changes(existing, incoming)
-    changed_path = store.scratch("births-changes")
-    changes.write.parquet(changed_path)
+    incoming = store.stage("births-incoming", incoming)
+    changes = store.stage("births-changes", births_changes(existing, incoming))
     merged = existing.join(incoming.select("time_id", "city_id"), ["time_id", "city_id"], "left_anti") \
         .unionByName(incoming.select("time_id", "city_id", "births_count"))
     store.publish("births", merged, sort_by=["time_id", "city_id"])
-    return store.spark.read.parquet(changed_path)
+    return changes
 
 
 def merge_births_after(spark: SparkSession, raw: RawInputs, root: str,
@@ -62,12 +61,15 @@ def merge_births_after(spark: SparkSession, raw: RawInputs, root: str,
     after_sheets = sheets.where(F.col("received_at") >= cut)
     wh = Warehouse(spark, raw)
     dims = wh.dim_cities
+    # Each side's sheets are parsed and keyed once; its table and quarantine
+    # both read the staged cells.
     if not store.exists("births"):
-        store.publish("births", B.births_load(before_sheets, dims, wh.dim_times), sort_by=["time_id", "city_id"])
-        store.publish("quarantine_births", B.births_quarantine(before_sheets, dims))
-    incoming = B.births_load(after_sheets, dims, wh.dim_times)
-    changes = merge_births(store, incoming)
+        keyed_before = store.stage("keyed-before", B.keyed_births(before_sheets, dims))
+        store.publish("births", B.births_from(keyed_before, wh.dim_times), sort_by=["time_id", "city_id"])
+        store.publish("quarantine_births", B.births_quarantine_from(keyed_before, before_sheets))
+    keyed_after = store.stage("keyed-after", B.keyed_births(after_sheets, dims))
+    changes = merge_births(store, B.births_from(keyed_after, wh.dim_times))
     q_old = store.read("quarantine_births")
-    q_new = B.births_quarantine(after_sheets, dims)
+    q_new = B.births_quarantine_from(keyed_after, after_sheets)
     store.publish("quarantine_births", q_old.unionByName(q_new).dropDuplicates())
     return changes

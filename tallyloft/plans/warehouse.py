@@ -160,9 +160,7 @@ def warehouse_load(spark: SparkSession, raw: RawInputs, root: str, stop_after: s
         # Written under the store's scratch folder (shared storage), which
         # also cuts the lineage both outputs would otherwise recompute.
         if kind not in staged:
-            path = store.scratch(f"classified_{kind}")
-            CLASSIFY[kind](wh).write.parquet(path)
-            staged[kind] = spark.read.parquet(path)
+            staged[kind] = store.stage(f"classified_{kind}", CLASSIFY[kind](wh))
         return staged[kind]
 
     try:

@@ -142,6 +142,16 @@ class TableStore:
         self._made_this_run.append(p)
         return p
 
+    def stage(self, label: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a new scratch folder and return it read back.
+
+        Later steps that read the result more than once share one computation,
+        and the lineage is cut there.
+        """
+        path = self.scratch(label)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def clean_scratch(self) -> None:
         for p in self._made_this_run:
             if self._exists(p):

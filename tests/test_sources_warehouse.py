@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 from tallyloft.plans import jobs
 from tallyloft.plans.births import births_quarantine
 from tallyloft.plans.ece import ece_directory_quarantine
+from tallyloft.plans.merge import merge_births_after
 from tallyloft.plans.places import places_quarantine
 from tallyloft.plans.wages import wage_returns_quarantine
 from tallyloft.plans.warehouse import StopRequested, Warehouse, warehouse_load
@@ -117,6 +118,27 @@ def test_published_tables_equal_the_standalone_loads(spark, scratch, folder):
     assert not store._exists(f"{root}/_staging") or not store._children(f"{root}/_staging")
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merging_late_sheets_ends_equal_to_a_load_of_all_sheets(spark, scratch, folder):
+    base = data_root() / folder
+    if not base.exists():
+        pytest.skip(f"no {folder} tables")
+    raw = RawInputs(spark, str(base))
+    root = f"{scratch}/merge"
+    changes = merge_births_after(spark, raw, root)
+    store = TableStore(spark, root)
+    wh = Warehouse(spark, raw)
+    merged = Counter(map(tuple, store.read("births").select("time_id", "city_id", "births_count").collect()))
+    full = Counter(map(tuple, wh.births.select("time_id", "city_id", "births_count").collect()))
+    assert merged == full
+    quarantined = set(map(tuple, store.read("quarantine_births").collect()))
+    expected = set(map(tuple, births_quarantine(raw.birth_sheets, wh.dim_cities)
+                       .select(*store.read("quarantine_births").columns).collect()))
+    assert quarantined == expected
+    keys = [(r.time_id, r.city_id) for r in changes.collect()]
+    assert len(keys) == len(set(keys))
+
+
 REPORTS = ["annual_growth_report", "wage_growth_report", "facilities_population_report",
            "capacity_coverage_report", "capacity_coverage_corrected", "births_fact", "kindergartens_table"]
 
