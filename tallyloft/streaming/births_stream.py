@@ -64,6 +64,7 @@ def process_batch(store: TableStore, places_dim: DataFrame, batch: DataFrame, ba
     lines = batch.select(*[f.name for f in SHEET_SCHEMA.fields]).dropDuplicates()
     lines = lines.withColumn("first_field", F.substring_index(F.col("line"), ",", 1))
     lines = lines.persist()
+    cached = [lines]
     try:
         known = store.read_log("sheet_headers", HEADER_SCHEMA, before=batch_id)
         batch_headers = lines.where(F.col("line_no") == 1).select("source_file", "line").dropDuplicates(["source_file"])
@@ -80,17 +81,22 @@ def process_batch(store: TableStore, places_dim: DataFrame, batch: DataFrame, ba
         parsed = B.parse_data_lines(ready, B.header_rows(header_lines.withColumn("line_no", F.lit(1))),
                                     strict=False)
         spliced = B.spliced_cells(None, parsed)
+        # The batch's cells are parsed and keyed once, then feed both the
+        # candidates and the unmatched areas (the batch is bounded by the
+        # trigger, so caching it is bounded too).
         keyed = lookup(spliced, B.area_index(places_dim),
-                         {"country": F.col("country"), "area": F.col("area")})
+                       {"country": F.col("country"), "area": F.col("area")}).persist()
+        cached.append(keyed)
         candidates = keyed.where(F.col("city_id").isNotNull()).select(*[f.name for f in CANDIDATE_SCHEMA.fields])
-        quarantine = B._unmatched(spliced, places_dim).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+        quarantine = B.unmatched_from(keyed).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
 
         store.append_part("birth_candidates", batch_id, candidates)
         store.append_part("births_quarantine", batch_id, quarantine)
         store.append_part("sheet_pending", batch_id, held)
         store.append_part("sheet_headers", batch_id, new_headers)
     finally:
-        lines.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def current_births(store: TableStore, calendar: DataFrame) -> DataFrame:
