@@ -63,7 +63,12 @@ def process_batch(store: TableStore, places_dim: DataFrame, genders: DataFrame,
         resolved = keyed.where(F.col("reason").isNull()).select(
             *WAGE_COLUMNS, "city_id", F.col("gender_id").cast("smallint"))
         rejected = keyed.where(F.col("reason").isNotNull()).select(*WAGE_COLUMNS, "reason")
-        earlier = store.read_log("wage_resolved", RESOLVED_SCHEMA, before=batch_id)
+        # Only keys this batch touches can become conflicting, so earlier
+        # batches are cut to those keys before any aggregation: the shuffle
+        # follows the batch, not the whole history.
+        touched = resolved.select(*KEY).distinct()
+        earlier = (store.read_log("wage_resolved", RESOLVED_SCHEMA, before=batch_id)
+                   .join(touched, KEY, "left_semi"))
         before = _pair_counts(earlier).withColumnRenamed("pairs", "before_pairs")
         after = _pair_counts(earlier.unionByName(resolved))
         newly = (after.where(F.col("pairs") > 1).join(before, KEY, "left")
