@@ -44,6 +44,15 @@ def test_publish_is_versioned_and_validation_blocks_visibility(spark, scratch):
     assert sorted(r.a for r in store.read("t").collect()) == [2, 3]
 
 
+def test_staged_rows_read_back_and_scratch_is_removed(spark, scratch):
+    store = TableStore(spark, scratch + "/wh")
+    staged = store.stage("rows", spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string"))
+    assert sorted((r.a, r.b or "") for r in staged.collect()) == [(1, ""), (1, ""), (2, "x")]
+    assert os.listdir(scratch + "/wh/_staging")
+    store.clean_scratch()
+    assert not os.listdir(scratch + "/wh/_staging")
+
+
 def test_log_parts_are_written_once_per_batch(spark, scratch):
     store = TableStore(spark, scratch + "/wh")
     df = spark.createDataFrame([(1,)], "a int")
