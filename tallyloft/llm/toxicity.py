@@ -160,19 +160,18 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
         return ToxicityModel(prior=float(labels.mean()) if len(labels) else 0.0)
     half = np.random.default_rng(seed).permutation(len(texts)) % 2
     word_counts, gram_counts = np.zeros((2, 2, SLOTS), np.float32), np.zeros((2, 2, SLOTS), np.float32)
-    parts: list[Words] = []
     for text, label, side in zip(texts, labels, half):
         words = read_words([text or ""])
-        parts.append(words)
         word_counts[side, label, np.unique(words.word)] += 1
         gram_counts[side, label, np.unique(words.gram)] += 1
     totals = np.array([[np.sum((half == s) & (labels == y)) for y in (0, 1)] for s in (0, 1)])
     other = [(_evidence(word_counts[1 - s], totals[1 - s]), _evidence(gram_counts[1 - s], totals[1 - s])) for s in (0, 1)]
-    vectors = [word_vectors(w, *other[s]) for w, s in zip(parts, half)]
-    x, lengths, y = [], [], []
-    for k, (v, words) in enumerate(zip(vectors, parts)):
-        _, first, length = cut_windows(words.sizes)
-        found = gather(v, first, length)
+    vectors, x, lengths, y = [], [], [], []
+    for k, (text, side) in enumerate(zip(texts, half)):
+        # Read again: the n-grams of all texts together would take fifty times the memory of the texts.
+        vectors.append(word_vectors(read_words([text or ""]), *other[side]))
+        _, first, length = cut_windows(np.array([len(vectors[-1])]))
+        found = gather(vectors[-1], first, length)
         # A toxic text shows it in its worst windows; of a clean one, the worst are the hardest.
         chosen = np.argsort(-(found[:, :, 0] + found[:, :, 1]).max(axis=0), kind="stable")[:2 - labels[k]]
         x.append(found[:, chosen])
@@ -181,7 +180,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
     x, lengths, y = np.concatenate(x, axis=1), np.concatenate(lengths), np.concatenate(y)
     epochs = int(np.clip(400 * 256 // len(y), 8, 60))
     network = recurrent.train(x, lengths, y.astype(np.float32), epochs=epochs, batch=min(256, max(16, len(y) // 8)), seed=seed)
-    worst = np.array([worst_windows(network, v, w.sizes)[0] for v, w in zip(vectors, parts)])
+    worst = np.array([worst_windows(network, v, np.array([len(v)]))[0] for v in vectors])
     return ToxicityModel(float(labels.mean()), _evidence(word_counts.sum(0), totals.sum(0)),
                          _evidence(gram_counts.sum(0), totals.sum(0)), network, _fit_scale(worst, labels))
 
