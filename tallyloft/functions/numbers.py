@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: An optional sign followed by ASCII digits; no spaces, no decimal point.
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+#: An optional sign followed by ASCII digits; no spaces, line ends or decimal point.
+INT_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1

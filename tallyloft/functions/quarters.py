@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A well-formed quarter id: four digits, ``Q`` and a quarter number 1-4.
-QUARTER_PATTERN = r"^[0-9]{4}Q[1-4]$"
+QUARTER_PATTERN = r"^[0-9]{4}Q[1-4]\z"
 
 
 def _col(c) -> Column:

@@ -78,8 +78,13 @@ def header_rows(lines: DataFrame) -> DataFrame:
     froms = cols.where(F.col("from_base") != "").select(
         "source_file", F.col("position").alias("from_pos"), F.col("from_base").alias("base"))
     pairs = tos.join(froms, ["source_file", "base"])
-    partner = pairs.groupBy("source_file", F.col("to_pos").alias("position")).agg(
-        F.min("from_pos").alias("partner"))
+    # A name split more than once has no single other half to read: the header is refused.
+    once = (F.min("to_pos") == F.max("to_pos")) & (F.min("from_pos") == F.max("from_pos"))
+    partner = pairs.groupBy("source_file", "base").agg(
+        F.min("to_pos").alias("position"),
+        F.when(once, F.min("from_pos")).otherwise(F.raise_error(F.concat(
+            F.lit("area split more than once in "), F.first("source_file"), F.lit(": "), F.first("base"))))
+        .alias("partner")).drop("base")
     paired_from = pairs.select("source_file", F.col("from_pos").alias("position")).distinct()
     areas = (cols.join(paired_from, ["source_file", "position"], "left_anti")
              .join(partner, ["source_file", "position"], "left")
@@ -119,24 +124,32 @@ def parsed_lines(sheets: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def parse_data_lines(data: DataFrame, headers: DataFrame, strict: bool = True) -> DataFrame:
-    """Join distinct data lines (with ``first_field``) to parsed headers by file."""
+    """Join distinct data lines (with ``first_field``) to parsed headers by file.
+
+    With ``strict``, every line is checked whole before anything is read from
+    it. The checks are a filter, so no later selection of columns skips them.
+    """
     if strict:
         w = Window.partitionBy("source_file", "first_field")
         data = data.withColumn("__dup", F.count(F.lit(1)).over(w))
-        data = data.withColumn("time_id", F.when(F.col("__dup") > 1, F.raise_error(F.concat(
-            F.lit("quarter repeated in "), F.col("source_file"), F.lit(": "), F.col("first_field"))))
-            .otherwise(F.col("first_field"))).drop("__dup")
     else:
-        data = data.withColumn("time_id", F.col("first_field"))
-    data = data.select("source_file", "country", "received_at", "line_no", "time_id",
-                       _fields(F.col("line")).alias("fields"))
+        data = data.withColumn("__dup", F.lit(1))
+    data = data.select("source_file", "country", "received_at", "line_no", F.col("first_field").alias("time_id"),
+                       _fields(F.col("line")).alias("fields"), "__dup")
     joined = data.join(headers, "source_file", "inner")
     if strict:
-        bad_shape = F.size("fields") != F.size("hfields")
-        joined = joined.withColumn("fields", F.when(bad_shape, F.raise_error(F.concat(
-            F.lit("field count differs from header in "), F.col("source_file"), F.lit(" line "),
-            F.col("line_no").cast("string")))).otherwise(F.col("fields")))
-    return joined
+        counts = F.slice("fields", 2, F.size("fields"))
+        bad = F.filter(counts, lambda f: (f != "") & ~is_int32_text(f))
+        where = F.concat(F.col("source_file"), F.lit(" line "), F.col("line_no").cast("string"))
+        joined = joined.where(
+            F.when(F.col("__dup") > 1, F.raise_error(F.concat(
+                F.lit("quarter repeated in "), F.col("source_file"), F.lit(": "), F.col("time_id"))))
+            .when(F.size("fields") != F.size("hfields"), F.raise_error(F.concat(
+                F.lit("field count differs from header in "), where)))
+            .when(F.size(bad) > 0, F.raise_error(F.concat(
+                F.lit("non-integer birth count '"), F.get(bad, F.lit(0)), F.lit("' in "), where)))
+            .otherwise(F.lit(True)))
+    return joined.drop("__dup")
 
 
 def birth_sheet_headers(sheets: DataFrame) -> DataFrame:

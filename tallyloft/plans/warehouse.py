@@ -67,7 +67,9 @@ class Warehouse:
 
     @cached_property
     def earnings(self) -> DataFrame:
-        return W.wage_returns_load(self.raw.wage_returns, self.dim_cities, self.dim_gender)
+        # A quarter beyond the calendar fails here; the reports' calendar joins would lose it silently.
+        return B.check_quarters(
+            W.wage_returns_load(self.raw.wage_returns, self.dim_cities, self.dim_gender), self.dim_times)
 
     @cached_property
     def kindergartens(self) -> DataFrame:

@@ -75,11 +75,11 @@ def process_batch(store: TableStore, places_dim: DataFrame, batch: DataFrame, ba
         released = (held_before.join(new_headers.select("source_file"), "source_file", "left_semi")
                     .withColumn("first_field", F.substring_index(F.col("line"), ",", 1)))
         ready = data.join(all_headers.select("source_file"), "source_file", "left_semi").unionByName(released)
+        ready = ready.dropDuplicates()  # a held line may be delivered again with the header
         held = data.join(all_headers.select("source_file"), "source_file", "left_anti").drop("first_field")
 
         header_lines = all_headers.join(ready.select("source_file").distinct(), "source_file", "left_semi")
-        parsed = B.parse_data_lines(ready, B.header_rows(header_lines.withColumn("line_no", F.lit(1))),
-                                    strict=False)
+        parsed = B.parse_data_lines(ready, B.header_rows(header_lines.withColumn("line_no", F.lit(1))))
         spliced = B.spliced_cells(None, parsed)
         # The batch's cells are parsed and keyed once, then feed both the
         # candidates and the unmatched areas (the batch is bounded by the

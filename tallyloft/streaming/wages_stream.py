@@ -63,17 +63,16 @@ def process_batch(store: TableStore, places_dim: DataFrame, genders: DataFrame,
         resolved = keyed.where(F.col("reason").isNull()).select(
             *WAGE_COLUMNS, "city_id", F.col("gender_id").cast("smallint"))
         rejected = keyed.where(F.col("reason").isNotNull()).select(*WAGE_COLUMNS, "reason")
-        # Only keys this batch touches can become conflicting, so earlier
-        # batches are cut to those keys before any aggregation: the shuffle
-        # follows the batch, not the whole history.
+        # Only keys this batch touches can become conflicting or gain another
+        # conflicting row, so earlier batches are cut to those keys before any
+        # aggregation: the shuffle follows the batch, not the whole history.
+        # Rows written again count once when the quarantine is read.
         touched = resolved.select(*KEY).distinct()
         earlier = (store.read_log("wage_resolved", RESOLVED_SCHEMA, before=batch_id)
                    .join(touched, KEY, "left_semi"))
-        before = _pair_counts(earlier).withColumnRenamed("pairs", "before_pairs")
-        after = _pair_counts(earlier.unionByName(resolved))
-        newly = (after.where(F.col("pairs") > 1).join(before, KEY, "left")
-                 .where(F.coalesce(F.col("before_pairs"), F.lit(0)) <= 1).select(*KEY))
-        conflicts = (earlier.unionByName(resolved).join(newly, KEY, "left_semi")
+        every = earlier.unionByName(resolved)
+        conflicting = _pair_counts(every).where(F.col("pairs") > 1).select(*KEY)
+        conflicts = (every.join(conflicting, KEY, "left_semi")
                      .select(*WAGE_COLUMNS).withColumn("reason", F.lit("conflicting_values")))
         store.append_part("wage_resolved", batch_id, resolved)
         store.append_part("wage_rejected", batch_id, rejected)

@@ -140,3 +140,18 @@ def test_wide_staging_has_one_column_per_name_ignoring_case(spark):
     assert wide.where("source_file = 'd.csv'").first().counts == {"OSTMI": 3}
     row = wide.where("source_file = 'a.csv' AND time_id = '2009Q4'").first().counts
     assert row == {"TARROWBY (TO 2009)": 100, "OSTMI": 5, "TARROWBY (FROM 2010)": None, "NOWHERE": 1}
+
+
+@pytest.mark.parametrize("lines, problem", [
+    (["Time_id,Ostmi (to 2009),Ostmi (from 2010)", "2009Q1,4,x"], "non-integer birth count 'x'"),
+    (["Time_id,Nowhere", "2009Q1,1.5"], "non-integer birth count '1.5'"),
+    (["Time_id,Ostmi", "2009Q1,7\r"], "non-integer birth count"),
+    (["Time_id,Ostmi", "2009Q1,7,8"], "field count differs"),
+    (["Time_id,Ostmi", "2009Q1,7", "2009Q1,8"], "quarter repeated"),
+    (["Time_id,Ostmi (to 2009),Ostmi (from 2010),Ostmi (from 2015)", "2009Q1,4,,"], "split more than once"),
+])
+def test_bad_lines_fail_whatever_is_read_from_them(spark, lines, problem):
+    # Deliberately broken sheets, made up for this test.
+    rows = [("bad.csv", "Maravia", T0, k + 1, line) for k, line in enumerate(lines)]
+    with pytest.raises(Exception, match=problem):
+        B.births_area_key_lookup(sheets(spark, rows), places(spark)).collect()

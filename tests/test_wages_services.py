@@ -113,3 +113,22 @@ def test_city_lookup_ambiguity(spark):
                           {"ece_id": "3", "add1_city": ""}])
     got = [tuple(r) for r in E.ece_city_lookup_ambiguous(d, places(spark)).collect()]
     assert got == [("TARROWBY", 10, 2, 2)]
+
+
+def test_every_conflicting_return_reaches_the_stream_quarantine(spark, scratch):
+    from decimal import Decimal
+
+    from tallyloft.operators.dimensions import gender_dimension
+    from tallyloft.sources.tables import TableStore
+    from tallyloft.streaming import wages_stream
+
+    store = TableStore(spark, scratch)
+    store.create_namespace()
+    dims = spark.createDataFrame([(20, "Tarrowby", "Maravia")], "id long, city_ascii string, country string")
+    for batch, pay in enumerate((100, 200, 300)):
+        row = [("2020Q1", "Tarrowby", "Male", Decimal(pay), Decimal(1), "Maravia")]
+        rows = spark.createDataFrame(row, wages_stream.RETURN_SCHEMA)
+        wages_stream.process_batch(store, dims, gender_dimension(spark), rows, batch)
+    found = wages_stream.current_quarantine(store).collect()
+    assert sorted(int(r.ordinary_time_weekly) for r in found) == [100, 200, 300]
+    assert wages_stream.current_earnings(store).count() == 0
