@@ -178,6 +178,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
         lengths.append(np.maximum(1, length[chosen]))
         y.append(np.full(len(chosen), labels[k]))
     x, lengths, y = np.concatenate(x, axis=1), np.concatenate(lengths), np.concatenate(y)
+    # Half of the windows hide what is known of whole words, so that n-grams alone can tell, as for unseen forms.
+    x[:, ::2, 0] = np.minimum(x[:, ::2, 0], 0)
     epochs = int(np.clip(400 * 256 // len(y), 8, 60))
     network = recurrent.train(x, lengths, y.astype(np.float32), epochs=epochs, batch=min(256, max(16, len(y) // 8)), seed=seed)
     worst = np.array([worst_windows(network, v, np.array([len(v)]))[0] for v in vectors])
