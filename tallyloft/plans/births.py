@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyloft.functions.numbers import INT_TEXT_PATTERN, is_int32_text
 from tallyloft.functions.quarters import QUARTER_PATTERN
 from tallyloft.operators.lookup import key_index, lookup
+from tallyloft.operators.quality import assert_no_rows
 
 _TO = r"^(.*) \(to [0-9]+\)$"
 _FROM = r"^(.*) \(from [0-9]+\)$"
@@ -303,11 +304,11 @@ def births_quarantine_from(keyed: DataFrame, sheets: DataFrame) -> DataFrame:
     return unmatched.select("source_file", "country", "area", "cells", "observed", "reason").unionByName(headless)
 
 
-def assert_sheet_shapes(sheets: DataFrame) -> None:
-    """Stop the load on any shape rule except a file quarantined whole (no header)."""
-    from tallyloft.operators.quality import assert_no_rows
-    bad = birth_sheet_shape_check(sheets).where(F.col("rule") != "no_header")
-    assert_no_rows(bad, "birth sheet shape")
+def assert_quarters(keyed: DataFrame, calendar: DataFrame) -> None:
+    """Fail if any cell, matched to a place or not, has a quarter outside the calendar."""
+    cal = F.broadcast(calendar.select("time_id"))
+    assert_no_rows(keyed.select("source_file", "time_id").join(cal, "time_id", "left_anti"),
+                   "birth sheet quarters not in the calendar")
 
 
 def births_annual_totals(births: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,58 +1,47 @@
 """Runnable jobs: each takes a session and the folder of raw tables.
 
-These are the entry points a scheduler calls. Each reads the raw Parquet
-tables from ``base_dir`` and returns a DataFrame; nothing is collected. Jobs
-that persist tables or stream state write under ``root`` when given, else
-under the session's shared checkpoint folder.
-
-Reports default ``as_of_year`` to the year after the last quarter delivered,
-so they describe the most recent complete years of the data at hand; pass a
-year to pin it.
+These are the entry points a scheduler calls. Nothing is collected. Load jobs
+publish their table and its quarantine under ``root`` (else in a new folder
+under the session's shared checkpoint folder) and return the published rows.
+
+Reports read the raw tables in ``base_dir``, or the tables published under
+``warehouse`` where one is given. They look back from ``as_of_year``, by default the
+year after the last one of the default calendar, the latest with full data.
 """
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloft.functions.quarters import QUARTER_PATTERN
-from tallyloft.operators.dimensions import calendar_dimension, gender_dimension
+from tallyloft.operators.dimensions import CALENDAR_END, calendar_dimension, gender_dimension
 from tallyloft.plans import births as B
 from tallyloft.plans import checks as C
 from tallyloft.plans import ece as E
 from tallyloft.plans import places as P
 from tallyloft.plans import reports as R
 from tallyloft.plans import wages as W
-from tallyloft.plans.warehouse import Warehouse, warehouse_load, warehouse_load_restart
+from tallyloft.plans.merge import merge_births_after
+from tallyloft.plans.warehouse import (
+    PublishedWarehouse, Warehouse, load_tables, warehouse_load, warehouse_load_restart,
+)
 from tallyloft.session import shared_dir
 from tallyloft.sources.raw import RawInputs
 from tallyloft.sources.tables import TableStore
 
+REPORT_YEAR = CALENDAR_END + 1
 
-def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
-    return Warehouse.from_folder(spark, base_dir)
-
-
-def data_as_of_year(quarters: DataFrame) -> int:
-    """The year after the last well-formed quarter id in column ``time_id``.
 
-    One scan of a single column, aggregated map-side to one value.
-    """
-    q = F.col("time_id")
-    last = quarters.where(q.rlike(QUARTER_PATTERN)).agg(F.max(F.substring(q, 1, 4).cast("int"))).first()[0]
-    return (last + 1) if last is not None else datetime.date.today().year
+def _wh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> Warehouse | PublishedWarehouse:
+    if warehouse:
+        return PublishedWarehouse(TableStore(spark, warehouse))
+    return Warehouse.from_folder(spark, base_dir)
 
 
-def _year(wh: Warehouse, as_of_year: int | None, fact: str = "births") -> int:
-    if as_of_year is not None:
-        return as_of_year
-    if fact == "births":
-        lines = wh.raw.birth_sheets.where(F.col("line_no") > 1)
-        return data_as_of_year(lines.select(F.substring_index("line", ",", 1).alias("time_id")))
-    return data_as_of_year(wh.raw.wage_returns.select("time_id"))
+def _load(spark: SparkSession, base_dir: str, root: str | None, name: str, **settings) -> DataFrame:
+    root = _root(spark, root, name)
+    return load_tables(spark, RawInputs(spark, base_dir), root, [name], **settings).read(name)
 
 
 def _root(spark: SparkSession, root: str | None, label: str) -> str:
@@ -61,12 +50,13 @@ def _root(spark: SparkSession, root: str | None, label: str) -> str:
 
 # -- places ---------------------------------------------------------------------
 
-def city_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.places_dimension_load(RawInputs(spark, base_dir).places)
+def city_dimension(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return _load(spark, base_dir, root, "dim_cities")
 
 
-def population_snapshot(spark: SparkSession, base_dir: str, period: str = "2020Q4") -> DataFrame:
-    return P.population_snapshot_load(RawInputs(spark, base_dir).places, calendar_dimension(spark), period)
+def population_snapshot(spark: SparkSession, base_dir: str, period: str = "2020Q4",
+                        root: str | None = None) -> DataFrame:
+    return _load(spark, base_dir, root, "population", period=period)
 
 
 def ambiguous_place_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,8 +95,8 @@ def unmatched_birth_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.births_unmatched_areas(raw.birth_sheets, raw.places)
 
 
-def births_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _wh(spark, base_dir).births
+def births_fact(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return _load(spark, base_dir, root, "births")
 
 
 def annual_births(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +110,6 @@ def wide_birth_staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def births_revision_merge(spark: SparkSession, base_dir: str,
                           cutoff: str = "2025-03-01 00:00:00", root: str | None = None) -> DataFrame:
-    from tallyloft.plans.merge import merge_births_after
     return merge_births_after(spark, RawInputs(spark, base_dir), _root(spark, root, "births-merge"), cutoff)
 
 
@@ -135,8 +124,8 @@ def wage_region_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.wage_region_lookup_scoped(raw.wage_returns, raw.places)
 
 
-def earnings_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _wh(spark, base_dir).earnings
+def earnings_fact(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return _load(spark, base_dir, root, "earnings")
 
 
 def earnings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,8 +166,8 @@ def services_repeated_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.ece_duplicate_services(RawInputs(spark, base_dir).ece_directory)
 
 
-def kindergartens_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _wh(spark, base_dir).kindergartens
+def kindergartens_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return _load(spark, base_dir, root, "kindergartens")
 
 
 def services_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,70 +181,92 @@ def services_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- reports --------------------------------------------------------------------
 
-def annual_growth_report(spark: SparkSession, base_dir: str, as_of_year: int | None = None) -> DataFrame:
-    wh = _wh(spark, base_dir)
-    df = R.report_annual_growth(wh.births, wh.dim_cities, wh.dim_times, _year(wh, as_of_year))
+def annual_growth_report(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                         warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
+    df = R.report_annual_growth(wh.births, wh.dim_cities, wh.dim_times, as_of_year)
     df.createOrReplaceTempView("births_analyse")
     return df
 
 
-def births_growth_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = _wh(spark, base_dir)
+def births_growth_table(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
     return R.births_growth_history(wh.births, wh.dim_cities, wh.dim_times)
 
 
-def wage_growth_report(spark: SparkSession, base_dir: str, as_of_year: int | None = None) -> DataFrame:
-    wh = _wh(spark, base_dir)
-    df = R.report_wage_growth(wh.earnings, wh.dim_cities, wh.dim_times, _year(wh, as_of_year, "earnings"))
+def wage_growth_report(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                       warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
+    df = R.report_wage_growth(wh.earnings, wh.dim_cities, wh.dim_times, as_of_year)
     df.createOrReplaceTempView("salary_analyse")
     return df
 
 
-def facilities_population_report(spark: SparkSession, base_dir: str, country: str = "Maravia") -> DataFrame:
-    wh = _wh(spark, base_dir)
+def facilities_population_report(spark: SparkSession, base_dir: str, country: str = "Maravia",
+                                 warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
     df = R.report_facilities_population(wh.population, wh.dim_cities, wh.kindergartens, country)
     df.createOrReplaceTempView("population_kindergarten_analyse")
     return df
 
 
-def residents_per_service(spark: SparkSession, base_dir: str, country: str = "Maravia") -> DataFrame:
-    wh = _wh(spark, base_dir)
+def residents_per_service(spark: SparkSession, base_dir: str, country: str = "Maravia",
+                          warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
     return R.residents_per_facility(wh.population, wh.dim_cities, wh.kindergartens, country)
 
 
-def capacity_coverage_report(spark: SparkSession, base_dir: str, as_of_year: int | None = None) -> DataFrame:
-    wh = _wh(spark, base_dir)
+def capacity_coverage_report(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                             warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
     df = R.report_capacity_coverage(wh.births, wh.kindergartens, wh.dim_cities, wh.dim_times,
-                                    _year(wh, as_of_year))
+                                    as_of_year)
     df.createOrReplaceTempView("analysis_of_free_places")
     return df
 
 
-def capacity_coverage_corrected(spark: SparkSession, base_dir: str, as_of_year: int | None = None) -> DataFrame:
-    wh = _wh(spark, base_dir)
+def capacity_coverage_corrected(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                                warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
     return R.report_capacity_coverage_corrected(wh.births, wh.kindergartens, wh.dim_cities, wh.dim_times,
-                                                _year(wh, as_of_year))
+                                                as_of_year)
 
 
-def promising_cities(spark: SparkSession, base_dir: str, as_of_year: int | None = None,
-                     country: str = "Maravia", k: int = 10) -> DataFrame:
-    wh = _wh(spark, base_dir)
+def promising_cities(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                     country: str = "Maravia", k: int = 10, warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
     cov = R.report_capacity_coverage_corrected(wh.births, wh.kindergartens, wh.dim_cities, wh.dim_times,
-                                               _year(wh, as_of_year))
+                                               as_of_year)
     return R.promising_cities_top_k(cov, country, k)
 
 
-def publish_report_views(spark: SparkSession, base_dir: str, as_of_year: int | None = None) -> DataFrame:
-    wh = _wh(spark, base_dir)
-    y = _year(wh, as_of_year)
-    return R.publish_views(spark, {
-        "births_analyse": R.report_annual_growth(wh.births, wh.dim_cities, wh.dim_times, y),
-        "salary_analyse": R.report_wage_growth(wh.earnings, wh.dim_cities, wh.dim_times, y),
-        "population_kindergarten_analyse": R.report_facilities_population(
-            wh.population, wh.dim_cities, wh.kindergartens),
-        "analysis_of_free_places": R.report_capacity_coverage(
-            wh.births, wh.kindergartens, wh.dim_cities, wh.dim_times, y),
-    })
+def pay_beside_coverage(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                        warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
+    coverage = R.report_capacity_coverage_corrected(wh.births, wh.kindergartens, wh.dim_cities, wh.dim_times,
+                                                    as_of_year)
+    return R.pay_beside_coverage(coverage, wh.earnings, wh.dim_cities, wh.dim_times, as_of_year)
+
+
+def enrolment_by_cohort(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                        warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
+    return R.enrolment_by_cohort(wh.births, wh.kindergartens, wh.dim_times, as_of_year)
+
+
+def preschool_sites(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR, country: str = "Maravia",
+                    warehouse: str | None = None) -> DataFrame:
+    return R.preschool_sites(_wh(spark, base_dir, warehouse), as_of_year, country)
+
+
+def publish_report_views(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                         warehouse: str | None = None) -> DataFrame:
+    """The four reports as views over published tables, loading these first where no warehouse is given."""
+    if warehouse is None:
+        store = load_tables(spark, RawInputs(spark, base_dir), _root(spark, None, "warehouse"))
+    else:
+        store = TableStore(spark, warehouse)
+    return R.publish_warehouse_views(spark, PublishedWarehouse(store), as_of_year)
 
 
 # -- checks ---------------------------------------------------------------------
@@ -281,7 +292,3 @@ def load_warehouse(spark: SparkSession, base_dir: str, root: str | None = None)
 
 def load_warehouse_with_restarts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     return warehouse_load_restart(spark, RawInputs(spark, base_dir), _root(spark, root, "warehouse"))
-
-
-def published_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root)

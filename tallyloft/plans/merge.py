@@ -35,15 +35,16 @@ def merge_births(store: TableStore, incoming: DataFrame) -> DataFrame:
     """Publish ``births`` = existing rows untouched by ``incoming`` plus ``incoming``.
 
     ``incoming`` holds the winners among newer files, one row per key.
-    Returns the change list, computed from the version before the merge.
+    Returns the change list, published as ``births_changes``: computed from
+    the version before the merge.
     """
     existing = store.read("births")
     incoming = store.stage("births-incoming", incoming)
-    changes = store.stage("births-changes", births_changes(existing, incoming))
+    store.publish("births_changes", births_changes(existing, incoming))
     merged = existing.join(incoming.select("time_id", "city_id"), ["time_id", "city_id"], "left_anti") \
         .unionByName(incoming.select("time_id", "city_id", "births_count"))
     store.publish("births", merged, sort_by=["time_id", "city_id"])
-    return changes
+    return store.read("births_changes")
 
 
 def merge_births_after(spark: SparkSession, raw: RawInputs, root: str,
@@ -63,13 +64,15 @@ def merge_births_after(spark: SparkSession, raw: RawInputs, root: str,
     dims = wh.dim_cities
     # Each side's sheets are parsed and keyed once; its table and quarantine
     # both read the staged cells.
-    if not store.exists("births"):
-        keyed_before = store.stage("keyed-before", B.keyed_births(before_sheets, dims))
-        store.publish("births", B.births_from(keyed_before, wh.dim_times), sort_by=["time_id", "city_id"])
-        store.publish("quarantine_births", B.births_quarantine_from(keyed_before, before_sheets))
-    keyed_after = store.stage("keyed-after", B.keyed_births(after_sheets, dims))
-    changes = merge_births(store, B.births_from(keyed_after, wh.dim_times))
-    q_old = store.read("quarantine_births")
-    q_new = B.births_quarantine_from(keyed_after, after_sheets)
-    store.publish("quarantine_births", q_old.unionByName(q_new).dropDuplicates())
+    try:
+        if not store.exists("births"):
+            keyed_before = store.stage("keyed-before", B.keyed_births(before_sheets, dims))
+            store.publish("births", B.births_from(keyed_before, wh.dim_times), sort_by=["time_id", "city_id"])
+            store.publish("quarantine_births", B.births_quarantine_from(keyed_before, before_sheets))
+        keyed_after = store.stage("keyed-after", B.keyed_births(after_sheets, dims))
+        changes = merge_births(store, B.births_from(keyed_after, wh.dim_times))
+        q_new = B.births_quarantine_from(keyed_after, after_sheets)
+        store.publish("quarantine_births", store.read("quarantine_births").unionByName(q_new).dropDuplicates())
+    finally:
+        store.clean_scratch()
     return changes

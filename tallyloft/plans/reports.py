@@ -21,19 +21,12 @@ from pyspark.sql import functions as F
 
 from tallyloft.functions.numbers import exact_percent, exact_round_div
 from tallyloft.operators.growth import mean_change_percent, year_on_year_labels
+from tallyloft.plans.ece import facilities_per_city
 
 GROWTH_LABELS = [f"prev_year{k}" for k in range(1, 6)]
 COVERAGE_COLUMNS = ["city_ascii", "admin_name", "country", "childs_born", "max_studying",
                     "child_perc_can_go_to_kindergarten"]
 
-#: Names under which the four reports are published.
-VIEW_NAMES = {
-    "births_analyse": "report_annual_growth",
-    "salary_analyse": "report_wage_growth",
-    "population_kindergarten_analyse": "report_facilities_population",
-    "analysis_of_free_places": "report_capacity_coverage",
-}
-
 
 def default_year() -> int:
     return datetime.date.today().year
@@ -170,6 +163,80 @@ def promising_cities_top_k(coverage: DataFrame, country: str = "Maravia", k: int
     return ranked.select("rank", *COVERAGE_COLUMNS)
 
 
+def pay_beside_coverage(coverage: DataFrame, earnings: DataFrame, places_dim: DataFrame, calendar: DataFrame,
+                        as_of_year: int) -> DataFrame:
+    """Mean weekly pay of years Y-5 to Y-1 beside the rows of a coverage report.
+
+    A city with only one of the two still has a row. Both sides hold one row
+    per city name, so a grouped union joins them, NULL names included.
+    """
+    cal = _cal(calendar.where(F.col("calendar_year").between(as_of_year - 5, as_of_year - 1)))
+    cities = places_dim.select(F.col("id").alias("city_id"), *COVERAGE_COLUMNS[:3])
+    pay = (earnings.join(cal, "time_id").join(cities, "city_id")
+           .groupBy(*COVERAGE_COLUMNS[:3]).agg(_mean_pay().alias("avg_weekly_pay")))
+    measures = ["avg_weekly_pay", *COVERAGE_COLUMNS[3:]]
+    return (coverage.unionByName(pay, allowMissingColumns=True)
+            .groupBy(*COVERAGE_COLUMNS[:3]).agg(*[F.max(c).alias(c) for c in measures]))
+
+
+def _mean_pay():
+    """Mean of ordinary plus overtime pay over rows that have both; NULL without any."""
+    pay = F.col("ordinary_time_weekly") + F.col("overtime_weekly")
+    return F.when(F.count(pay) > 0, F.sum(pay).cast("double") / F.count(pay))
+
+
+def enrolment_by_cohort(births: DataFrame, kindergartens: DataFrame, calendar: DataFrame,
+                        as_of_year: int) -> DataFrame:
+    """Children enrolled at each age from 0 to 5 against their birth year's births, per city with services."""
+    ages = range(6)
+    enrolled = (kindergartens.where(F.col("city_id").isNotNull())
+                .groupBy("city_id").agg(*[F.sum(f"age_{a}").cast("bigint").alias(f"age_{a}") for a in ages])
+                .select("city_id", F.posexplode(F.array(*[f"age_{a}" for a in ages])).alias("age", "enrolled"))
+                .withColumn("birth_year", (F.lit(as_of_year - 1) - F.col("age")).cast("int")))
+    cal = _cal(calendar.where(F.col("calendar_year").between(as_of_year - 6, as_of_year - 1)))
+    born = (births.join(cal, "time_id").groupBy("city_id", F.col("calendar_year").alias("birth_year"))
+            .agg(F.sum("births_count").cast("bigint").alias("births")))
+    return (enrolled.join(born, ["city_id", "birth_year"], "left")
+            .select("city_id", "age", "birth_year", "enrolled", "births",
+                    exact_percent(F.col("enrolled"), _nonzero("births")).alias("enrolled_percent")))
+
+
+def _nonzero(column: str):
+    return F.nullif(F.col(column), F.lit(0))
+
+
+def preschool_sites(wh, as_of_year: int, country: str = "Maravia") -> DataFrame:
+    """All that speaks for or against a preschool in each city of one country.
+
+    Every fact is reduced to one row per place before it is joined, and every
+    place of the country stays, also one without services, births or earnings.
+    """
+    y = as_of_year
+    cal = _cal(wh.dim_times.where(F.col("calendar_year").between(y - 5, y - 1)))
+
+    def born(year: int):
+        return F.sum(F.when(F.col("calendar_year") == year, F.col("births_count"))).cast("bigint")
+
+    births = (wh.births.join(cal, "time_id").groupBy("city_id")
+              .agg(born(y - 1).alias("births_last_year"), born(y - 2).alias("births_year_before"),
+                   F.sum("births_count").cast("bigint").alias("births_five_years")))
+    pay = wh.earnings.join(cal, "time_id").groupBy("city_id").agg(_mean_pay().alias("avg_weekly_pay"))
+    j = (wh.dim_cities.where(F.col("country") == country)
+         .select(F.col("id").alias("city_id"), "city_ascii", "admin_name")
+         .join(wh.population.select("city_id", "population"), "city_id", "left")
+         .join(facilities_per_city(wh.kindergartens), "city_id", "left")
+         .join(births, "city_id", "left").join(pay, "city_id", "left")
+         .withColumn("facilities", F.coalesce("facilities", F.lit(0)))
+         .withColumn("licensed_places", F.coalesce("licensed_places", F.lit(0))))
+    growth = exact_percent(F.col("births_last_year") - F.col("births_year_before"), _nonzero("births_year_before"))
+    return j.select(
+        "city_id", "city_ascii", "admin_name", "population", "facilities", "licensed_places",
+        "births_last_year", "births_five_years", growth.alias("births_growth"),
+        exact_percent(F.col("licensed_places"), _nonzero("births_five_years")).alias("coverage_percent"),
+        exact_round_div(F.col("population"), _nonzero("facilities")).alias("residents_per_facility"),
+        "avg_weekly_pay")
+
+
 def publish_views(spark: SparkSession, reports: dict[str, DataFrame]) -> DataFrame:
     """Create or replace one temporary view per report; count what each returns.
 
@@ -185,3 +252,15 @@ def publish_views(spark: SparkSession, reports: dict[str, DataFrame]) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def publish_warehouse_views(spark: SparkSession, wh, as_of_year: int, country: str = "Maravia") -> DataFrame:
+    """Create or replace the four report views over the tables of a warehouse."""
+    return publish_views(spark, {
+        "births_analyse": report_annual_growth(wh.births, wh.dim_cities, wh.dim_times, as_of_year),
+        "salary_analyse": report_wage_growth(wh.earnings, wh.dim_cities, wh.dim_times, as_of_year),
+        "population_kindergarten_analyse": report_facilities_population(
+            wh.population, wh.dim_cities, wh.kindergartens, country),
+        "analysis_of_free_places": report_capacity_coverage(
+            wh.births, wh.kindergartens, wh.dim_cities, wh.dim_times, as_of_year),
+    })

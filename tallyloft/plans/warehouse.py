@@ -4,13 +4,16 @@
 that only need to read them. :func:`warehouse_load` publishes them into a
 :class:`~tallyloft.sources.tables.TableStore`, one atomic table at a time,
 validating keys before each table becomes visible. Later steps read the
-published dimensions back, which cuts lineage between steps. A rerun skips
-every table already published, so a load stopped at any point and started
-again ends with exactly the tables of one uninterrupted run.
+published dimensions back, which cuts lineage between steps. Every published
+version is tagged with its delivery: a load stopped at any point and started
+again skips the tables that this delivery has already filled, while a new
+delivery into the same folder replaces them.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,7 @@ from tallyloft.plans import wages as W
 from tallyloft.sources.raw import RawInputs
 from tallyloft.sources.tables import TableStore
 
+DIMENSIONS = ["dim_times", "dim_gender", "dim_cities"]
 TABLES = ["dim_times", "dim_gender", "dim_cities", "population", "births", "earnings", "kindergartens"]
 
 
@@ -79,14 +83,33 @@ class Warehouse:
         return getattr(self, name)
 
 
+class PublishedWarehouse:
+    """The warehouse tables as they are published under one root folder now."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def table(self, name: str) -> DataFrame:
+        return self.store.read(name)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        return self.table(name)
+
+
 class StopRequested(RuntimeError):
     """Raised by ``stop_after`` to simulate a load stopped after a step."""
 
 
-def _key_checks(name: str, store: TableStore):
-    """Validation run on a table's written rows before it is published."""
+def key_checks(name: str, store: TableStore, **unpublished: DataFrame):
+    """Validation run on a table's written rows before it is published.
+
+    References are checked against the published dimensions, or against those
+    passed by name where they are about to change too.
+    """
     def dims():
-        return {d: store.read(d) for d in ("dim_times", "dim_gender", "dim_cities") if store.exists(d)}
+        return {d: store.read(d) for d in DIMENSIONS if store.exists(d)} | unpublished
 
     def check(df: DataFrame) -> None:
         if name == "dim_times":
@@ -140,22 +163,27 @@ QUARANTINES = {
     "kindergartens": ("quarantine_kindergartens", lambda wh, c: E.services_quarantine_from(c("services"))),
 }
 
-SORT_KEYS = {"births": ["time_id", "city_id"], "earnings": ["time_id", "city_id", "gender_id"],
-             "population": ["time_id", "city_id"], "dim_times": ["time_id"], "dim_cities": ["id"],
-             "kindergartens": ["ece_id"], "dim_gender": ["gender_id"]}
+#: Readers select quarters of the facts; sorted files let them skip the rest.
+SORT_KEYS = {"births": ["time_id", "city_id"], "earnings": ["time_id", "city_id", "gender_id"]}
 
 
-def warehouse_load(spark: SparkSession, raw: RawInputs, root: str, stop_after: str | None = None,
-                   period: str = "2020Q4") -> DataFrame:
-    """Publish the seven tables (and quarantines) under ``root``; return row counts.
+def load_tables(spark: SparkSession, raw: RawInputs, root: str, names: Collection[str] = tuple(TABLES),
+                stop_after: str | None = None, period: str = "2020Q4", start_year: int = CALENDAR_START,
+                end_year: int = CALENDAR_END) -> TableStore:
+    """Publish the named tables, their quarantines and all that they refer to under ``root``.
 
-    Each table is skipped if already published, so the call is safe to
-    repeat after a stop. Facts are built from the published dimensions.
+    Tables that hold this delivery already are skipped, so the call is safe to
+    repeat after a stop. Facts are built from the published dimensions. Each
+    table is replaced as a whole, one after the other.
     ``stop_after`` names a step after which to stop (for restart drills).
     """
     store = TableStore(spark, root)
     store.create_namespace()
-    wh = Warehouse(spark, raw, period=period)
+    wh = Warehouse(spark, raw, start_year, end_year, period)
+    settings = f"{raw.delivery_id()} {raw.years} {start_year} {end_year} {period}"
+    load_id = hashlib.sha256(settings.encode()).hexdigest()
+    facts = [t for t in names if t not in DIMENSIONS]
+    wanted = set(names) | (set(DIMENSIONS) if facts else set())
     staged: dict[str, DataFrame] = {}
 
     def classified(kind: str) -> DataFrame:
@@ -163,29 +191,36 @@ def warehouse_load(spark: SparkSession, raw: RawInputs, root: str, stop_after: s
         # also cuts the lineage both outputs would otherwise recompute.
         if kind not in staged:
             staged[kind] = store.stage(f"classified_{kind}", CLASSIFY[kind](wh))
+            if kind == "births":
+                B.assert_quarters(staged[kind], wh.dim_times)
         return staged[kind]
 
     try:
-        for name in TABLES:
-            if name in ("population", "births", "earnings", "kindergartens"):
+        for name in [t for t in TABLES if t in wanted]:
+            if name in facts:
                 # Facts key against the published dimensions, not re-derived ones.
-                wh.__dict__["dim_times"] = store.read("dim_times")
-                wh.__dict__["dim_gender"] = store.read("dim_gender")
-                wh.__dict__["dim_cities"] = store.read("dim_cities")
-            if name == "births" and not store.exists("births"):
-                B.assert_sheet_shapes(raw.birth_sheets)
+                for d in DIMENSIONS:
+                    wh.__dict__[d] = store.read(d)
             if name in QUARANTINES:
                 qname, build = QUARANTINES[name]
-                if not store.exists(qname):
-                    store.publish(qname, build(wh, classified))
-            if not store.exists(name):
+                if store.tag(qname) != load_id:
+                    store.publish(qname, build(wh, classified), tag=load_id)
+            if store.tag(name) != load_id:
                 df = FROM_STAGED[name](wh, classified) if name in FROM_STAGED else wh.table(name)
-                store.publish(name, df, sort_by=SORT_KEYS[name], validate=_key_checks(name, store))
+                if name == "earnings":
+                    df = B.check_quarters(df, wh.dim_times)
+                store.publish(name, df, sort_by=SORT_KEYS.get(name), validate=key_checks(name, store), tag=load_id)
             if stop_after == name:
                 raise StopRequested(name)
     finally:
         store.clean_scratch()
-    return table_counts(spark, store)
+    return store
+
+
+def warehouse_load(spark: SparkSession, raw: RawInputs, root: str, stop_after: str | None = None,
+                   period: str = "2020Q4") -> DataFrame:
+    """Publish the seven tables and their quarantines under ``root``; return row counts."""
+    return table_counts(spark, load_tables(spark, raw, root, stop_after=stop_after, period=period))
 
 
 def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:

@@ -7,7 +7,10 @@ the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("places", "birth_sheets", "wage_returns", "ece_directory")
 
@@ -53,12 +56,44 @@ def read_ece_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(*[df[c].cast("string").alias(c) for c in ECE_COLUMNS])
 
 
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 class RawInputs:
-    """The four raw inputs of one delivery folder."""
+    """The four raw inputs of one delivery folder.
+
+    With ``years``, a first and a last year, births and earnings of quarters
+    outside them are left out; the other two inputs have no quarters.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, years: tuple[int, int] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.years = years
+
+    def between(self, first: int, last: int) -> "RawInputs":
+        return type(self)(self.spark, self.base_dir, (first, last))
+
+    def delivery_id(self) -> str:
+        """Tells this delivery from any other, also one written later to the same folder."""
+        return files_digest(self.spark, [table_path(self.base_dir, t) for t in RAW_TABLES])
+
+    def _in_years(self, quarter):
+        first, last = self.years
+        return F.substring(quarter, 1, 4).between(f"{first:04d}", f"{last:04d}")
 
     @property
     def places(self) -> DataFrame:
@@ -66,11 +101,14 @@ class RawInputs:
 
     @property
     def birth_sheets(self) -> DataFrame:
-        return read_birth_sheets(self.spark, self.base_dir)
+        sheets = read_birth_sheets(self.spark, self.base_dir)
+        return sheets if self.years is None else sheets.where(
+            (F.col("line_no") == 1) | self._in_years(F.col("line")))
 
     @property
     def wage_returns(self) -> DataFrame:
-        return read_wage_returns(self.spark, self.base_dir)
+        returns = read_wage_returns(self.spark, self.base_dir)
+        return returns if self.years is None else returns.where(self._in_years(F.col("time_id")))
 
     @property
     def ece_directory(self) -> DataFrame:

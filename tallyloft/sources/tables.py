@@ -2,7 +2,8 @@
 
 Parquet folders have no transactions, so every write goes to a fresh version
 folder, is optionally validated by reading it back, and only counts once a
-``_PUBLISHED`` marker is created next to the data. Readers always take the
+``_PUBLISHED`` marker is created next to the data. The marker holds the
+version's tag: which delivery its rows come from. Readers always take the
 newest published version; a write that dies half-way, or fails validation,
 leaves an unpublished folder that nobody reads. Nothing is ever overwritten
 in place, so a rerun can never see half a table.
@@ -54,8 +55,10 @@ class TableStore:
     def _committed(self, p: str) -> bool:
         return self._exists(f"{p}/{_MARKER}")
 
-    def _mark(self, p: str) -> None:
-        self._fs(p).create(self._path(f"{p}/{_MARKER}"), False).close()
+    def _mark(self, p: str, tag: str = "") -> None:
+        out = self._fs(p).create(self._path(f"{p}/{_MARKER}"), False)
+        out.write(bytearray(tag, "utf-8"))
+        out.close()
 
     def create_namespace(self) -> str:
         if not self._exists(self.root):
@@ -83,29 +86,52 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(p)
 
+    def tag(self, name: str) -> str | None:
+        """The tag of the newest published version, or None if there is none."""
+        p = self.current_path(name)
+        if p is None:
+            return None
+        marker = self._fs(p).open(self._path(f"{p}/{_MARKER}"))
+        try:
+            return bytes(marker.readAllBytes()).decode("utf-8")
+        finally:
+            marker.close()
+
+    def _write_version(self, name: str, df: DataFrame, sort_by: Sequence[str] | None,
+                       validate: Callable[[DataFrame], None] | None) -> str:
+        versions = self._versions(name)
+        seq = 1 + max((int(v[len(_VERSION_PREFIX):].split("-")[0]) for v in versions), default=0)
+        p = f"{self.root}/{name}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
+        (df.orderBy(*sort_by) if sort_by else df).write.mode("errorifexists").parquet(p)
+        if validate is not None:
+            validate(self.spark.read.parquet(p))
+        return p
+
     def publish(self, name: str, df: DataFrame, sort_by: Sequence[str] | None = None,
-                partition_by: Sequence[str] | None = None,
-                validate: Callable[[DataFrame], None] | None = None) -> str:
+                validate: Callable[[DataFrame], None] | None = None, tag: str | None = None) -> str:
         """Write ``df`` as the next version of ``name``; visible only once published.
 
         ``validate`` receives the written rows (read back from storage, so
         checks do not recompute the lineage) and raises to refuse publishing.
+        Without a ``tag``, the version keeps that of the one before it.
         """
-        versions = self._versions(name)
-        seq = 1 + max((int(v[len(_VERSION_PREFIX):].split("-")[0]) for v in versions), default=0)
-        p = f"{self.root}/{name}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
-        out = df
-        if sort_by:
-            out = out.orderBy(*sort_by)
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(p)
-        if validate is not None:
-            validate(self.spark.read.parquet(p))
-        self._mark(p)
+        keep = self.tag(name) or "" if tag is None else tag
+        p = self._write_version(name, df, sort_by, validate)
+        self._mark(p, keep)
         return p
 
+    def publish_together(self, tables: dict[str, DataFrame], sort_by: dict[str, Sequence[str]] | None = None,
+                         validate: dict[str, Callable[[DataFrame], None]] | None = None) -> None:
+        """Publish new versions of several tables, none before all are written and valid.
+
+        Tables become visible one right after the other, in the given order;
+        each keeps the tag of its version before.
+        """
+        written = {name: (self._write_version(name, df, (sort_by or {}).get(name), (validate or {}).get(name)),
+                          self.tag(name) or "") for name, df in tables.items()}
+        for p, tag in written.values():
+            self._mark(p, tag)
+
     # -- append-only logs -----------------------------------------------------
     def _parts(self, name: str) -> dict[int, str]:
         found: dict[int, str] = {}

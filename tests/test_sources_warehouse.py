@@ -140,13 +140,22 @@ def test_merging_late_sheets_ends_equal_to_a_load_of_all_sheets(spark, scratch,
 
 
 REPORTS = ["annual_growth_report", "wage_growth_report", "facilities_population_report",
-           "capacity_coverage_report", "capacity_coverage_corrected", "births_fact", "kindergartens_table"]
+           "capacity_coverage_report", "capacity_coverage_corrected", "pay_beside_coverage",
+           "enrolment_by_cohort", "preschool_sites"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
     base = data_root() / "sf0.001"
-    df = getattr(jobs, name)(spark, str(base), **({"as_of_year": 2025} if "report" in name and "facilities" not in name else {}))
+    check_plan(name, getattr(jobs, name)(spark, str(base)))
+
+
+@pytest.mark.parametrize("name", ["births", "earnings", "kindergartens"])
+def test_load_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
+    check_plan(name, Warehouse.from_folder(spark, str(data_root() / "sf0.001")).table(name))
+
+
+def check_plan(name, df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name}: {bad}"
@@ -154,7 +163,7 @@ def test_report_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
 
 def test_scans_prune_columns(spark):
     base = data_root() / "sf0.001"
-    df = jobs.city_dimension(spark, str(base)).select("id")
+    df = Warehouse.from_folder(spark, str(base)).dim_cities.select("id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
     pruned = jobs.ambiguous_place_names(spark, str(base))
