@@ -145,6 +145,10 @@ class TableStore:
     def has_part(self, name: str, batch_id: int) -> bool:
         return batch_id in self._parts(name)
 
+    def next_batch(self, name: str) -> int:
+        """The batch id after the last one committed to the log."""
+        return max(self._parts(name), default=-1) + 1
+
     def append_part(self, name: str, batch_id: int, df: DataFrame) -> bool:
         """Append one batch's rows; returns False if that batch is already committed."""
         if self.has_part(name, batch_id):

@@ -2,9 +2,10 @@
 
 Lines arrive in any order: a file's lines can be spread over many batches,
 and a data line can arrive before its file's header. Each micro-batch
-(``foreachBatch``) appends to three append-only logs in a
+(``foreachBatch``) appends to append-only logs in a
 :class:`~tallyloft.sources.tables.TableStore`:
 
+* ``sheet_lines``: every line as it arrived, to check compactions against;
 * ``sheet_headers``: header lines seen for the first time;
 * ``sheet_pending``: data lines whose header has not arrived yet (held);
 * ``birth_candidates``: keyed cells with their precedence (received_at,
@@ -30,6 +31,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from tallyloft.operators.dimensions import calendar_dimension
 from tallyloft.operators.lookup import lookup
+from tallyloft.operators.quality import assert_no_rows
 from tallyloft.plans import births as B
 from tallyloft.plans.places import places_dimension_load
 from tallyloft.session import shared_dir
@@ -57,7 +59,7 @@ QUARANTINE_SCHEMA = StructType([
 
 def process_batch(store: TableStore, places_dim: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of raw sheet lines into the logs (idempotent per batch id)."""
-    names = ("sheet_headers", "sheet_pending", "birth_candidates", "births_quarantine")
+    names = ("sheet_lines", "sheet_headers", "sheet_pending", "birth_candidates", "births_quarantine")
     if all(store.has_part(n, batch_id) for n in names):
         return
     spark = batch.sparkSession
@@ -90,9 +92,11 @@ def process_batch(store: TableStore, places_dim: DataFrame, batch: DataFrame, ba
         candidates = keyed.where(F.col("city_id").isNotNull()).select(*[f.name for f in CANDIDATE_SCHEMA.fields])
         quarantine = B.unmatched_from(keyed).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
 
+        store.append_part("sheet_lines", batch_id, lines.drop("first_field"))
         store.append_part("birth_candidates", batch_id, candidates)
         store.append_part("births_quarantine", batch_id, quarantine)
         store.append_part("sheet_pending", batch_id, held)
+        # Last: a batch with this part is complete.
         store.append_part("sheet_headers", batch_id, new_headers)
     finally:
         for df in cached:
@@ -112,9 +116,24 @@ def current_quarantine(store: TableStore) -> DataFrame:
             .agg(F.sum("cells").alias("cells"), F.sum("observed").alias("observed")))
 
 
-def compact(store: TableStore, calendar: DataFrame) -> str:
-    """Materialize the current births table as a published version."""
-    return store.publish("births", current_births(store, calendar), sort_by=["time_id", "city_id"])
+def compact(store: TableStore, places_dim: DataFrame, calendar: DataFrame) -> str:
+    """Publish the births table of all complete batches, if it equals a batch load of their lines.
+
+    The logs stay as they are, so the stream goes on and later compactions
+    still rank late files by when they were received.
+    """
+    end = store.next_batch("sheet_headers")
+    lines = store.read_log("sheet_lines", SHEET_SCHEMA, before=end)
+    candidates = store.read_log("birth_candidates", CANDIDATE_SCHEMA, before=end)
+
+    def equals_batch_load(written: DataFrame) -> None:
+        both = (written.withColumn("side", F.lit(1))
+                .unionByName(B.births_load(lines, places_dim, calendar).withColumn("side", F.lit(-1))))
+        assert_no_rows(both.groupBy(*written.columns).agg(F.sum("side").alias("side")).where("side <> 0"),
+                       "streamed births differ from a batch load")
+
+    return store.publish("births", B.check_quarters(B.latest_per_key(candidates), calendar),
+                         sort_by=["time_id", "city_id"], validate=equals_batch_load)
 
 
 def start_births_stream(spark: SparkSession, source: str, places: DataFrame, root: str,
@@ -130,12 +149,24 @@ def start_births_stream(spark: SparkSession, source: str, places: DataFrame, roo
     return writer.start()
 
 
-def births_stream_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Stream every delivered sheet line through the load; return the births table."""
+def _stream_all(spark: SparkSession, base_dir: str, root: str | None) -> TableStore:
     root = root or f"{shared_dir(spark)}/births-stream-{uuid.uuid4().hex[:12]}"
     places = spark.read.parquet(table_path(base_dir, "places"))
     q = start_births_stream(spark, table_path(base_dir, "birth_sheets"), places, root)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return current_births(TableStore(spark, root), calendar_dimension(spark))
+    return TableStore(spark, root)
+
+
+def births_stream_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stream every delivered sheet line through the load; return the births table."""
+    return current_births(_stream_all(spark, base_dir, root), calendar_dimension(spark))
+
+
+def births_compaction_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stream what has been delivered, then publish it as a checked version of the births table."""
+    store = _stream_all(spark, base_dir, root)
+    places = spark.read.parquet(table_path(base_dir, "places"))
+    compact(store, places_dimension_load(places), calendar_dimension(spark))
+    return store.read("births")

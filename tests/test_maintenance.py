@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal as D
 
 import pytest
@@ -45,17 +46,29 @@ def delivery(spark, scratch):
     return deliver(spark, f"{scratch}/in")
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """A delivery and the warehouse loaded from it; tests change copies of the latter."""
+    base = tmp_path_factory.mktemp("warehouse")
+    source = deliver(spark, base / "in")
+    return source, load_tables(spark, RawInputs(spark, source), f"{base}/wh").root
+
+
+@pytest.fixture
+def store(spark, scratch, loaded):
+    return TableStore(spark, shutil.copytree(loaded[1], f"{scratch}/copy"))
+
+
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_a_repeated_load_skips_its_tables_and_a_new_delivery_replaces_them(spark, scratch, delivery):
-    root = f"{scratch}/wh"
-    first = {t: load_tables(spark, RawInputs(spark, delivery), root).current_path(t) for t in TABLES}
-    store = load_tables(spark, RawInputs(spark, delivery), root)
+def test_a_repeated_load_skips_its_tables_and_a_new_delivery_replaces_them(spark, delivery, loaded, store):
+    first = {t: store.current_path(t) for t in TABLES}
+    load_tables(spark, RawInputs(spark, loaded[0]), store.root)
     assert {t: store.current_path(t) for t in TABLES} == first
     deliver(spark, delivery, "2024Q1,26,2")
-    store = load_tables(spark, RawInputs(spark, delivery), root)
+    load_tables(spark, RawInputs(spark, delivery), store.root)
     assert ("2024Q1", 20, 26) in rows(store.read("births")) and store.read("births").count() == 8
 
 
@@ -75,9 +88,9 @@ def test_a_single_load_publishes_its_table_and_quarantine(spark, scratch, delive
     assert store.read("quarantine_kindergartens").count() == 0 and not store.exists("births")
 
 
-def test_reports_on_sites_pay_and_cohorts(spark, scratch, delivery):
-    load_tables(spark, RawInputs(spark, delivery), f"{scratch}/wh")
-    for warehouse in (None, f"{scratch}/wh"):
+def test_reports_on_sites_pay_and_cohorts(spark, loaded):
+    delivery, published = loaded
+    for warehouse in (None, published):
         sites = rows(jobs.preschool_sites(spark, delivery, 2025, warehouse=warehouse))
         assert sites == [
             (20, "Tarrowby", "North", 1000, 1, 11, 25, 55, D("25.00"), D("20.00"), D("1000.00"), 120.0),
@@ -91,8 +104,7 @@ def test_reports_on_sites_pay_and_cohorts(spark, scratch, delivery):
             (20, 3, 2021, None, None, None), (20, 4, 2020, 12, 10, D("120.00")), (20, 5, 2019, None, 8, None)]
 
 
-def test_changed_city_keys_reach_the_dimension_and_every_fact(spark, scratch, delivery):
-    store = load_tables(spark, RawInputs(spark, delivery), f"{scratch}/wh")
+def test_changed_city_keys_reach_the_dimension_and_every_fact(spark, store):
     change = spark.createDataFrame([(20, 120)], "old_id long, new_id long")
     for _ in range(2):
         change_city_keys(store, change)
@@ -103,8 +115,7 @@ def test_changed_city_keys_reach_the_dimension_and_every_fact(spark, scratch, de
         assert rows(store.read("kindergartens").select("city_id")) == [(120,)]
 
 
-def test_only_cities_without_references_are_deleted(spark, scratch, delivery):
-    store = load_tables(spark, RawInputs(spark, delivery), f"{scratch}/wh")
+def test_only_cities_without_references_are_deleted(spark, store):
     store.publish("population", store.read("population").where("city_id = 20"))
     blocked = delete_cities(store, spark.createDataFrame([(30,), (40,), (99,)], "id long"))
     assert rows(blocked) == [(30, "births", 4), (40, "earnings", 1)]
@@ -114,11 +125,12 @@ def test_only_cities_without_references_are_deleted(spark, scratch, delivery):
     assert rows(store.read("dim_cities").select("id")) == [(20,), (30,)]
 
 
-def test_years_opened_singly_or_together_give_the_same_tables(spark, scratch, delivery):
-    raw = RawInputs(spark, delivery)
+def test_years_opened_singly_or_together_give_the_same_tables(spark, scratch, loaded):
+    raw = RawInputs(spark, loaded[0])
+    closed = load_tables(spark, raw.between(1995, 2020), f"{scratch}/closed", end_year=2020).root
     results = []
     for label, spans in (("together", [(2021, 2024)]), ("singly", [(2021, 2023), (2024, 2024)])):
-        store = load_tables(spark, raw.between(1995, 2020), f"{scratch}/{label}", end_year=2020)
+        store = TableStore(spark, shutil.copytree(closed, f"{scratch}/{label}"))
         assert rows(store.read("births").select("time_id").distinct()) == [("2019Q4",), ("2020Q4",)]
         for first, last in spans:
             added = open_years(spark, raw, store.root, first, last)
@@ -128,6 +140,6 @@ def test_years_opened_singly_or_together_give_the_same_tables(spark, scratch, de
         for years in ((2024, 2025), (2026, 2025)):
             with pytest.raises(ValueError):
                 open_years(spark, raw, store.root, *years)
-    whole = load_tables(spark, raw, f"{scratch}/whole")
+    whole = TableStore(spark, loaded[1])
     assert results[0] == results[1] == {t: rows(whole.read(t)) for t in TABLES}
     assert spark.table("births_analyse").count() == 2

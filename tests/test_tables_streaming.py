@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloft.operators.dimensions import calendar_dimension
+from tallyloft.operators.quality import IntegrityError
 from tallyloft.plans import births as B
 from tallyloft.plans.places import places_dimension_load
 from tallyloft.sources.tables import TableStore
@@ -112,6 +113,8 @@ def test_births_stream_equals_batch_load_whatever_the_arrival_order(spark, scrat
     root = scratch + "/state"
     write_batches(src, rows, order[:2])
     run_stream(spark, src, root)
+    dims, calendar = places_dimension_load(places(spark)), calendar_dimension(spark)
+    births_stream.compact(TableStore(spark, root), dims, calendar)
     # A restart with the same checkpoint picks up only the files that arrived since.
     write_batches(src, rows, order[2:], start=2)
     run_stream(spark, src, root)
@@ -119,6 +122,17 @@ def test_births_stream_equals_batch_load_whatever_the_arrival_order(spark, scrat
     got = sorted(tuple(r) for r in births_stream.current_births(store, calendar_dimension(spark)).collect())
     assert got == expected
     assert [(r.area, r.cells) for r in births_stream.current_quarantine(store).collect()] == [("Nowhere", 2)]
+    assert store.read("births").count() == 0  # no header had arrived
+    for _ in range(2):
+        births_stream.compact(store, dims, calendar)
+        assert sorted(tuple(r) for r in store.read("births").collect()) == expected
+    # A count that no line explains keeps the next version from being published.
+    published = store.current_path("births")
+    stray = spark.createDataFrame([("2020Q1", 20, 999, T1, "z.csv", 1)], births_stream.CANDIDATE_SCHEMA)
+    stray.write.mode("append").parquet(store._parts("birth_candidates")[0])
+    with pytest.raises(IntegrityError):
+        births_stream.compact(store, dims, calendar)
+    assert store.current_path("births") == published
 
 
 WAGES = ("time_id string, region string, gender string, ordinary_time_weekly decimal(18,2), "
