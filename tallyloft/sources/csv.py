@@ -5,45 +5,58 @@ These readers never infer types: a declared schema is applied, an unquoted
 empty field is NULL, a quoted ``""`` stays an empty string, and a malformed
 row fails the read (``FAILFAST``). Note that ``count()`` alone does not parse
 columns, so validation must read every column.
+
+Where quoted fields may hold line breaks (``line_breaks``), rows end with
+``\\n`` and a file cannot be split: one task reads it, in bounded memory. Large
+deliveries should then come as a folder of several files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
+#: What the parser puts in place of an unquoted empty field, to tell it from a quoted one.
+UNQUOTED_EMPTY = "\x00empty\x00"
+
+
+def _strict(spark: SparkSession, sep: str, header: bool, line_breaks: bool) -> DataFrameReader:
+    # Without pruning, a row with a missing or extra field fails whatever columns are asked for.
+    reader = (spark.read.option("header", header).option("sep", sep).option("mode", "FAILFAST")
+              .option("nullValue", UNQUOTED_EMPTY).option("emptyValue", "").option("escape", '"')
+              .option("columnPruning", False))
+    return reader.option("multiLine", True).option("lineSep", "\n") if line_breaks else reader
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, line_breaks: bool = False) -> DataFrame:
     """Load delimited text into declared types; fields bind by position.
 
     Header names are ignored (``enforceSchema``), so a header ``region`` can
     load into a declared column ``city``.
     """
-    return (spark.read.option("header", header).option("sep", sep)
-            .option("mode", "FAILFAST").option("enforceSchema", True)
-            .option("emptyValue", "").option("escape", '"')
-            .schema(schema).csv(path))
+    return _strict(spark, sep, header, line_breaks).option("enforceSchema", True).schema(schema).csv(path)
 
 
 def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]],
-                     sep: str = ",") -> DataFrame:
+                     sep: str = ",", line_breaks: bool = False) -> DataFrame:
     """Bind fields to a column list by position (``COPY t(cols)``)."""
     schema = StructType([StructField(n, _type(t), True) for n, t in columns])
-    return read_csv_typed(spark, path, schema, sep)
+    return read_csv_typed(spark, path, schema, sep, line_breaks=line_breaks)
 
 
-def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = False,
+                     keep_null: bool = False) -> DataFrame:
     """Load a delimited file with a header as text columns, keeping leading zeros.
 
-    Every cell is text and a blank cell is ``''`` (quoted or not), so a later
-    blank-to-NULL pass sees the data as delivered.
+    A blank cell is ``''``, quoted or not, so that a later blank-to-NULL pass
+    sees the data as delivered; with ``keep_null`` an unquoted one is NULL.
     """
-    df = (spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-          .option("mode", "FAILFAST").option("emptyValue", "").option("escape", '"').csv(path))
-    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+    df = _strict(spark, sep, True, line_breaks).option("inferSchema", False).csv(path)
+    return df if keep_null else df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

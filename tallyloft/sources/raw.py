@@ -76,20 +76,23 @@ class RawInputs:
     """The four raw inputs of one delivery folder.
 
     With ``years``, a first and a last year, births and earnings of quarters
-    outside them are left out; the other two inputs have no quarters.
+    outside them are left out; the other two inputs have no quarters. ``files``
+    are those that the folder's tables were read from, if it is only a copy.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, years: tuple[int, int] | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, years: tuple[int, int] | None = None,
+                 files: list[str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.years = years
+        self.files = files or [table_path(base_dir, t) for t in RAW_TABLES]
 
     def between(self, first: int, last: int) -> "RawInputs":
-        return type(self)(self.spark, self.base_dir, (first, last))
+        return type(self)(self.spark, self.base_dir, (first, last), self.files)
 
     def delivery_id(self) -> str:
         """Tells this delivery from any other, also one written later to the same folder."""
-        return files_digest(self.spark, [table_path(self.base_dir, t) for t in RAW_TABLES])
+        return files_digest(self.spark, self.files)
 
     def _in_years(self, quarter):
         first, last = self.years

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tallyloft.plans import jobs
 from tallyloft.plans.births import births_quarantine
+from tallyloft.plans.delimited import load_delimited
 from tallyloft.plans.ece import ece_directory_quarantine
 from tallyloft.plans.merge import merge_births_after
 from tallyloft.plans.places import places_quarantine
@@ -19,7 +20,7 @@ from tallyloft.sources.csv import (
     read_csv_columns, read_csv_strings, read_csv_typed, read_text_lines, read_wide_csv,
     validate_all_columns,
 )
-from tallyloft.sources.raw import RawInputs
+from tallyloft.sources.raw import ECE_COLUMNS, RawInputs
 from tallyloft.sources.tables import TableStore
 
 from .conftest import data_root
@@ -69,6 +70,52 @@ def test_typed_csv_reads_declared_schema(spark, scratch):
     assert read_text_lines(spark, p).count() == 2
 
 
+PLACES = ("id;name;ascii;lat;lng;country;iso2;iso3;admin;capital;population\n"
+          '2;"Ostmi; ""Old""\nTown";Ostmi ;1.5;-2;Maravia;MV;MRV;;"";1200\n'
+          "7;Tårrowby;Tarrowby;3;4;Maravia;MV;MRV;North;;\n")
+RETURNS = ("time_id;area;sex;ordinary;overtime;country\n"
+           "2020Q1;Tarrowby;MALE;1000.50;;Maravia\n2020Q1;Tarrowby;MALE;1000.50;;Maravia\n"
+           "2020Q1;Nowhere;Male;900.00;1.00;Maravia\n")
+
+
+def services(*rows):
+    """A directory file; its columns come in an order of their own."""
+    columns = [*ECE_COLUMNS[1:], "ece_id"]
+    lines = [",".join(row.get(c, '""') for c in columns) for row in rows]
+    return "\n".join([",".join(columns), *lines]) + "\n"
+
+
+def test_delimited_files_load_with_their_values_unchanged(spark, scratch):
+    paths = [write(f"{scratch}/places.csv", PLACES), write(f"{scratch}/returns.csv", RETURNS), write(
+        f"{scratch}/services.csv", services({"ece_id": "0042", "add1_city": "tarrowby", "service_name": '"A, ""B""\nC"'},
+                                            {"ece_id": "x1", "add1_city": "Ostmi"}))]
+    got = {r.table_name: r for r in load_delimited(spark, *paths, f"{scratch}/wh").collect()}
+    assert {t: (r.records, r.row_count) for t, r in got.items()} == {
+        "dim_cities": (2, 2), "population": (2, 2), "earnings": (3, 1), "kindergartens": (2, 1)}
+    store = TableStore(spark, f"{scratch}/wh")
+    cities = {r.id: r for r in store.read("dim_cities").collect()}
+    assert cities[2].city == 'Ostmi; "Old"\nTown' and cities[2].city_ascii == "Ostmi "
+    assert (cities[2].capital, cities[7].capital, cities[2].admin_name) == ("", None, None)
+    assert store.read("kindergartens").first().service_name == 'A, "B"\nC'
+    assert [r.region for r in store.read("quarantine_earnings").collect()] == ["Nowhere"]
+    assert store.read("quarantine_kindergartens").count() == 1
+    assert not store._children(f"{scratch}/wh/_staging")
+    # The same files again change nothing.
+    version = store.current_path("earnings")
+    load_delimited(spark, *paths, f"{scratch}/wh")
+    assert store.current_path("earnings") == version
+
+
+@pytest.mark.parametrize("line", ["2020Q1;Tarrowby;Male;1.00;2.00", "2020Q1;Tarrowby;Male;1.00;2.00;Maravia;",
+                                  "2020Q1;Tarrowby;Male;much;2.00;Maravia"])
+def test_a_malformed_record_fails_the_delimited_load(spark, scratch, line):
+    paths = [write(f"{scratch}/places.csv", PLACES), write(f"{scratch}/returns.csv", f"{RETURNS}{line}\n"),
+             write(f"{scratch}/services.csv", services({"ece_id": "1"}))]
+    with pytest.raises(Exception):
+        load_delimited(spark, *paths, f"{scratch}/wh")
+    assert not TableStore(spark, f"{scratch}/wh").exists("dim_times")
+
+
 def test_warehouse_load_restarts_without_duplicates(spark, scratch):
     base = data_root() / "sf0.001"
     raw = RawInputs(spark, str(base))
