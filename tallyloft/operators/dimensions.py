@@ -67,8 +67,3 @@ def gender_dimension(spark: SparkSession) -> DataFrame:
     schema = StructType([StructField("gender_id", ShortType(), False),
                          StructField("sex", StringType(), False)])
     return spark.createDataFrame(ISO_5218, schema)
-
-
-def calendar_years_between(calendar: DataFrame, first: int, last: int) -> DataFrame:
-    """Quarters of the calendar whose year lies in ``first..last`` inclusive."""
-    return calendar.where(F.col("calendar_year").between(first, last))

@@ -25,11 +25,6 @@ def cascade_key_update(fact: DataFrame, key_map: DataFrame, column: str = "city_
     ])
 
 
-def cascade_dimension_keys(dim: DataFrame, key_map: DataFrame, key: str = "id",
-                           old_col: str = "old_id", new_col: str = "new_id") -> DataFrame:
-    """Rewrite the dimension's own keys with the same map."""
-    return cascade_key_update(dim, key_map, key, old_col, new_col)
-
 
 def referencing_rows(facts: Mapping[str, DataFrame], request: DataFrame,
                      column: str = "city_id", key: str = "id") -> DataFrame:

@@ -50,18 +50,3 @@ def lookup(df: DataFrame, index: DataFrame, on: Mapping[str, Column],
     if count_name:
         joined = joined.withColumn(count_name, F.coalesce(F.col("__lk_n"), F.lit(0).cast("bigint"))).drop("__lk_n")
     return joined
-
-
-def place_index_exact_in_country(places: DataFrame) -> DataFrame:
-    """Places by exact ``(country, city_ascii)``; case, spaces and accents matter."""
-    return key_index(places, {"country": F.col("country"), "area": F.col("city_ascii")})
-
-
-def place_index_name_country_ci(places: DataFrame) -> DataFrame:
-    """Places by exact ``city_ascii`` within a country compared ignoring case."""
-    return key_index(places, {"region": F.col("city_ascii"), "country_uc": F.upper(F.col("country"))})
-
-
-def place_index_name_ci(places: DataFrame) -> DataFrame:
-    """Places by upper-cased ``city_ascii`` alone, in any country."""
-    return key_index(places, {"city_name": F.upper(F.col("city_ascii"))})

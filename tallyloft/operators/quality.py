@@ -127,12 +127,3 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, keys: Mapping[str, st
 
 def assert_primary_key(df: DataFrame, keys: Sequence[str], table: str) -> None:
     assert_all([primary_key_check(df, keys, table)])
-
-
-def assert_not_null(df: DataFrame, cols: Sequence[str], table: str) -> None:
-    assert_all([not_null_check(df, cols, table)])
-
-
-def assert_foreign_key(child: DataFrame, parent: DataFrame, keys: Mapping[str, str],
-                       child_table: str, parent_table: str) -> None:
-    assert_all([foreign_key_check(child, parent, keys, child_table, parent_table)])
