@@ -25,7 +25,6 @@ def cascade_key_update(fact: DataFrame, key_map: DataFrame, column: str = "city_
     ])
 
 
-
 def referencing_rows(facts: Mapping[str, DataFrame], request: DataFrame,
                      column: str = "city_id", key: str = "id") -> DataFrame:
     """Per requested key and fact, how many fact rows still reference it.
