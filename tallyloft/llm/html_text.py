@@ -23,7 +23,7 @@ TOKEN = re.compile(
       | <[!?/][^<>]*+>""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
+NAME_BREAK = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements whose text makes a block of its own.
@@ -33,14 +33,28 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "blockquote",
 BOILERPLATE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button"}
 STRUCTURE = PARAGRAPHS | CONTAINERS | BOILERPLATE | {"header"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
-#: Words in class names, ids and roles of what is not the article.
-SIDE_NAMES = {
-    "ad", "ads", "adbox", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
-    "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus",
+ARTICLES = {"article", "main"}
+REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
+#: Class names and ids that never stand for a part of the article, not even inside it.
+UNMISTAKABLE = REPLIES | {
+    "ad", "ads", "adbox", "advert", "adverts", "advertisement", "advertising", "share", "sharing", "sponsor", "sponsored",
+}
+#: Class names, ids and roles of what is not the article.
+SIDE_NAMES = UNMISTAKABLE | {
+    "alert", "banner", "breadcrumb", "breadcrumbs", "complementary", "consent", "contentinfo", "cookie", "cookies",
     "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
-    "pager", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "search", "share", "sharing",
-    "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "pager", "pagination", "popup", "promo", "promotion", "related", "search", "sidebar", "signup", "social",
+    "subscribe", "toolbar", "widget",
+}
+#: Roles that make any element a nav, aside or footer.
+SIDE_ROLES = {"navigation", "complementary", "contentinfo"}
+#: Words that leave a side name what it is, as in reader-comments or ad-slot; has-sidebar or related-work name other things.
+NEUTRAL = {
+    "area", "article", "bar", "block", "bottom", "box", "buttons", "container", "entry", "form", "google", "inner", "list",
+    "main", "post", "posts", "reader", "readers", "section", "site", "slot", "top", "unit", "user", "wrap", "wrapper",
 }
+#: Ids of these are link targets named after their text.
+ANCHORS = HEADINGS | {"p", "li", "dt", "dd"}
 #: An opening tag ends these open elements, unless one of the second set lies between.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -51,6 +65,7 @@ class Element:
     tag: str
     parent: int
     left_out: bool
+    side_name: str = ""
     points: float = 0.0
     size: int = 0
     linked: int = 0
@@ -61,10 +76,10 @@ class Element:
 
 @dataclass
 class Page:
-    """Elements in page order, and the text blocks with the element each lies in."""
+    """Elements in page order, and the text blocks: the element each lies in, its text and how much of it is linked."""
 
     elements: list[Element] = field(default_factory=lambda: [Element("html", -1, False)])
-    blocks: list[tuple[int, str]] = field(default_factory=list)
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
     def above(self, at: int) -> list[int]:
         """The element and all around it, innermost first."""
@@ -75,14 +90,47 @@ class Page:
         return found
 
 
-def _side_part(tag: str, attributes: str, inside_article: bool) -> bool:
+def _side_tag(tag: str, attributes: str, inside_article: bool) -> bool:
+    """Whether an element is no part of the article by its tag, or is hidden."""
     if tag in BOILERPLATE or tag == "header" and not inside_article:
         return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    return any(part.lower() in SIDE_NAMES for m in NAMES.finditer(attributes) for part in NAME_PART.findall(m[2]))
+    return bool(attributes) and tag not in ("html", "body") and HIDDEN.search(attributes) is not None
+
+
+def _side_name(tag: str, attributes: str, inside_article: bool) -> str:
+    """The word by which a whole class name, id or role says that the element is a side part; empty if none does."""
+    if not attributes or tag in ARTICLES or tag in ("html", "body"):
+        return ""
+    for m in NAMES.finditer(attributes):
+        kind = m[1].lower()
+        if kind == "id" and tag in ANCHORS:
+            continue
+        sure = inside_article or kind == "id" and tag == "section"
+        names = UNMISTAKABLE if sure else SIDE_NAMES
+        for name in m[2].strip("\"'").split():
+            if kind == "role" and name.lower() in SIDE_ROLES:
+                return name.lower()
+            words = [w.lower() for w in NAME_BREAK.split(name) if w and not w.isdigit()]
+            found = [w for w in words if w in names]
+            if found and all(w in SIDE_NAMES or w in NEUTRAL for w in words):
+                return found[0]
+    return ""
+
+
+def _leave_out_named(page: Page) -> None:
+    """Leave out side parts by name, but none around an article.
+
+    Articles among the replies to another article are replies themselves and do not count.
+    """
+    elements = page.elements
+    around = {k: page.above(k) for k, e in enumerate(elements) if e.tag in ARTICLES and not e.left_out}
+    articles = [a for k, a in around.items() if elements[k].tag == "article"]
+    own = [a for a in articles if not any(elements[k].side_name in REPLIES for k in a)]
+    holders = {k for a in own or articles for k in a} | {
+        k for at, a in around.items() if elements[at].tag == "main" for k in a}
+    for k, e in enumerate(elements[1:], 1):
+        e.left_out |= elements[e.parent].left_out or bool(e.side_name) and k not in holders
+    page.blocks = [b for b in page.blocks if not elements[b[0]].left_out]
 
 
 def parse(source: str) -> Page:
@@ -105,8 +153,7 @@ def parse(source: str) -> Page:
         if held:
             block = " ".join("".join(held).split())
             if block:
-                page.blocks.append((stack[-1], block))
-                _pass_points(page, stack[-1], block, links)
+                page.blocks.append((stack[-1], block, links))
             held.clear()
             links = 0
 
@@ -139,12 +186,16 @@ def parse(source: str) -> Page:
                 close({"p"}, CONTAINERS | BOILERPLATE | {"li", "td", "th", "dd"})
             if tag not in VOID:
                 above = elements[stack[-1]]
-                in_article = any(elements[k].tag in ("article", "main") for k in stack)
-                side = above.left_out or _side_part(tag, m[4] or m[7] or "", in_article)
-                elements.append(Element(tag, stack[-1], side))
+                in_article = any(elements[k].tag in ARTICLES for k in stack)
+                attributes = m[4] or m[7] or ""
+                side = above.left_out or _side_tag(tag, attributes, in_article)
+                elements.append(Element(tag, stack[-1], side, _side_name(tag, attributes, in_article)))
                 stack.append(len(elements) - 1)
     text(source[at:])
     end_block()
+    _leave_out_named(page)
+    for block in page.blocks:
+        _pass_points(page, *block)
     return page
 
 
@@ -171,7 +222,7 @@ def main_text(source: str | None) -> str:
         return ""
     elements = page.elements
     best = max(range(len(elements)), key=lambda k: (elements[k].score(), elements[k].size))
-    article = [k for k in page.above(best) if elements[k].tag in ("article", "main")]
+    article = [k for k in page.above(best) if elements[k].tag in ARTICLES]
     best = article[-1] if article else best
     least = max(2.0, elements[best].score() / 5)
     kept = {best} | {
@@ -180,7 +231,7 @@ def main_text(source: str | None) -> str:
         and (e.tag in PARAGRAPHS or e.score() >= least)}
     menus = {k for k, e in enumerate(elements) if e.tag in ("ul", "ol") and e.linked > 0.75 * e.size}
     found = []
-    for at, block in page.blocks:
+    for at, block, _ in page.blocks:
         around = page.above(at)
         if not kept.isdisjoint(around) and menus.isdisjoint(around):
             found.append(block)

@@ -109,3 +109,21 @@ def test_tokens_equal_the_library(spark):
 ])
 def test_main_text_of_made_up_pages(page, text):
     assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article class="post category-social"><p>Body</article>', "Body"),
+    ('<div class="content has-sidebar"><p>Body</div>', "Body"),
+    ('<div><p>Body</p><section id="related-work"><p>Others, too, did this, and so on.</section></div>',
+     "Body\nOthers, too, did this, and so on."),
+    ('<div><h2 id="search">Search</h2><p>Body</div>', "Search\nBody"),
+    ('<div><p id="7ad3">Body</div>', "Body"),
+    ('<div class="widget"><article><p>Body</article></div>', "Body"),
+    ('<main><div class="comments"><article><p>Body</article></div></main>', "Body"),
+    ('<article><p>Body</p><div class="notice"><p>Mind this.</div><div class="share-bar">Send</div><p class="ad">Buy</article>',
+     "Body\nMind this."),
+    ('<article><p>Body</article><div id="comments"><article><p>Nice, nice, nice, nice</article></div>', "Body"),
+    ('<div role="navigation">Top</div><div id="sidebar"><p>Side, side, side</div><div><p>Body</div>', "Body"),
+])
+def test_names_leave_out_side_parts_only(page, text):
+    assert html_text.main_text(page) == text
