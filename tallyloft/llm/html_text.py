@@ -2,7 +2,8 @@
 
 Every paragraph passes points for its length and commas to the elements around
 it; links discount them. The best element, with the article it belongs to and
-the siblings that look alike, is the main text.
+all that stands beside it, is the main text; side parts and parts that are
+mostly links are not.
 """
 
 from __future__ import annotations
@@ -224,17 +225,22 @@ def main_text(source: str | None) -> str:
     best = max(range(len(elements)), key=lambda k: (elements[k].score(), elements[k].size))
     article = [k for k in page.above(best) if elements[k].tag in ARTICLES]
     best = article[-1] if article else best
-    least = max(2.0, elements[best].score() / 5)
-    kept = {best} | {
-        k for k, e in enumerate(elements)
-        if e.parent == elements[best].parent and e.size and e.linked < e.size / 2
-        and (e.tag in PARAGRAPHS or e.score() >= least)}
+    # An article element says where the text ends; without one, sections may lie at any level around the best.
+    outer = set(page.above(best)[1:2 if article else None])
     menus = {k for k, e in enumerate(elements) if e.tag in ("ul", "ol") and e.linked > 0.75 * e.size}
     found = []
-    for at, block, _ in page.blocks:
+    for at, block, links in page.blocks:
         around = page.above(at)
-        if not kept.isdisjoint(around) and menus.isdisjoint(around):
-            found.append(block)
+        if not menus.isdisjoint(around):
+            continue
+        if best not in around:
+            level = next((n for n, k in enumerate(around) if k in outer), None)
+            if level is None:
+                continue
+            size, linked = (elements[around[level - 1]].size, elements[around[level - 1]].linked) if level else (len(block), links)
+            if linked >= size / 2:
+                continue
+        found.append(block)
     return "\n".join(found)
 
 

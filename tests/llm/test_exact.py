@@ -127,3 +127,18 @@ def test_main_text_of_made_up_pages(page, text):
 ])
 def test_names_leave_out_side_parts_only(page, text):
     assert html_text.main_text(page) == text
+
+
+LONG = "A long paragraph, with commas, that earns most points of the page. " * 8
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div><h1>Title</h1></div><div><p>{LONG}<p>{LONG}</div><div><p>Short one</div><div><a href=/>Home</a></div>",
+     f"Title\n{LONG.strip()}\n{LONG.strip()}\nShort one"),
+    (f"<div><div><h1>Title</h1></div></div><div><div><div><p>{LONG}</div></div><div><div><p>Short one</div></div></div>",
+     f"Title\n{LONG.strip()}\nShort one"),
+    (f"<body>Loose words<div><p>{LONG}</div><a href=/>Home</a></body>", f"Loose words\n{LONG.strip()}"),
+    (f"<article><p>{LONG}</article><article><p>Short one</article>", f"{LONG.strip()}\nShort one"),
+])
+def test_short_sections_beside_the_longest_stay(page, text):
+    assert html_text.main_text(page) == text
