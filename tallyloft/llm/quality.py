@@ -24,22 +24,53 @@ FEATURES = ("capitals", "symbols", "digits", "word length", "words", "line lengt
 COMMON_MARKS = ".,;:'\"-()?"
 
 
+def _run_sums(codes: np.ndarray, begin: np.ndarray, end: np.ndarray, before: int = 0) -> np.ndarray:
+    """A hash of every run of characters; the first run goes on after ``before`` characters, whose hash is to be added."""
+    place = np.arange(len(codes)) - np.repeat(np.append(0, begin), np.diff(np.concatenate(([0], begin, [len(codes)]))))
+    if before:
+        place[:end[0]] += before
+    terms = chars.mixed(codes + (place.astype(np.uint64) << np.uint64(32)))
+    total = np.concatenate(([np.uint64(0)], np.cumsum(terms)))
+    return total[end] - total[begin]
+
+
 def _distinct(codes: np.ndarray, begin: np.ndarray, end: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """Distinct runs of characters per text."""
     if not len(begin):
         return np.zeros(n)
-    place = np.arange(len(codes)) - np.repeat(np.append(0, begin), np.diff(np.concatenate(([0], begin, [len(codes)]))))
-    terms = chars.mixed(codes + (place.astype(np.uint64) << np.uint64(32)))
-    total = np.concatenate(([np.uint64(0)], np.cumsum(terms)))
-    ids = chars.mixed(total[end] - total[begin]) >> np.uint64(20)
+    ids = chars.mixed(_run_sums(codes, begin, end)) >> np.uint64(20)
     return np.bincount((np.unique(ids | owner.astype(np.uint64) << np.uint64(44)) >> np.uint64(44)).astype(np.int64), minlength=n)
 
 
-def measure(texts: pd.Series) -> np.ndarray:
-    """The measurements of every text, in the order of FEATURES; a null text counts as empty.
+def _runs_of_long(text: str, inside: Callable[[np.ndarray], np.ndarray]) -> tuple[int, int, int]:
+    """How many runs a text has, how many distinct ones, and how many of one character.
 
-    Repeats are looked for within half a million characters.
+    The text is read piece by piece; runs that cross a cut stay whole.
     """
+    sums, sizes, before = [], [], 0
+    for at in range(0, len(text), chars.BLOCK_CHARS):
+        codes = chars.code_points(text[at:at + chars.BLOCK_CHARS])
+        begin, end = chars.runs(inside(codes))
+        if not len(begin):
+            before = 0
+            continue
+        before = before if begin[0] == 0 else 0
+        found, size = _run_sums(codes, begin, end, before), end - begin
+        if before:
+            found[:1] += sums[-1][-1:]
+            size[0] += before
+            sums[-1], sizes[-1] = sums[-1][:-1], sizes[-1][:-1]
+        before = int(size[-1]) if end[-1] == len(codes) else 0
+        sums.append(found)
+        sizes.append(size)
+    if not sums:
+        return 0, 0, 0
+    lengths = np.concatenate(sizes)
+    return len(lengths), len(np.unique(np.concatenate(sums))), int((lengths == 1).sum())
+
+
+def measure(texts: pd.Series) -> np.ndarray:
+    """The measurements of every text, in the order of FEATURES; a null text counts as empty."""
     counts = np.zeros((len(texts), 12))
     common = np.array([ord(c) for c in COMMON_MARKS], np.uint32)
     for rows, held in chars.blocks(texts):
@@ -59,6 +90,11 @@ def measure(texts: pd.Series) -> np.ndarray:
                   np.bincount(line_owner, minlength=n), _distinct(codes, line_begin, line_end, line_owner, n),
                   np.bincount(owner, end - begin == 1, n), np.diff(np.append(starts, len(codes)))]
         np.add.at(counts, rows, np.stack(found, axis=1))
+    for row, text in enumerate(texts):
+        if text and len(text) > chars.BLOCK_CHARS:  # was cut, and with it words and lines
+            words, distinct, single = _runs_of_long(text, lambda c: (chars.char_classes()[c] & chars.SPACE) == 0)
+            lines, own_lines, _ = _runs_of_long(text, lambda c: c != 10)
+            counts[row, 6:] = words, distinct, lines, own_lines, single, len(text) + 1
     letters, upper, digits, symbols, marks, solid, words, distinct, lines, own_lines, single, size = counts.T
     part = lambda a, b: a / np.maximum(b, 1)
     return np.stack([part(upper, letters), part(symbols, solid), part(digits, solid), part(solid, words), np.log1p(words),

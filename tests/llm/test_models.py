@@ -71,6 +71,16 @@ def test_quality_measures_and_tables():
     assert fit_additive(values[:0], labels[:0]).score(values)[0] == 0.5
 
 
+def test_words_and_lines_of_long_texts_are_counted_whole():
+    passage = "".join(f"line {k} of the passage\n" for k in range(24_000))
+    texts = [passage * 2, passage.replace("\n", " ") * 2, "a" * 1_200_000 + " a\nb", "\n" * 600_000 + "c c", "x y\n" * 400_000]
+    for text, row in zip(texts, measure(pd.Series(texts))):
+        words, lines = text.split(), [line for line in text.split("\n") if line]
+        assert row[4:8] == pytest.approx([np.log1p(len(words)), np.log1p((len(text) + 1) / len(lines)),
+                                          len(set(words)) / len(words), len(set(lines)) / len(lines)])
+        assert row[9] == pytest.approx(sum(len(w) == 1 for w in words) / len(words))
+
+
 def test_samples_are_bounded_for_every_label(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, null, if(id % 100 = 1, 'rare', 'common')) AS label")
     got = {r[0]: r[1] for r in sample_per_label(rows, "id", "label", 500).groupBy("label").count().collect()}
