@@ -214,6 +214,27 @@ def _pass_points(page: Page, at: int, block: str, links: int) -> None:
         page.elements[k].points += points / (1, 2)[level] if level < 2 else points / (3 * level)
 
 
+def _menus(page: Page, best: int) -> set[int]:
+    """Lists that are mostly links, but not those of the article, such as its sources.
+
+    Without an article element, a list belongs to the text if some of the text stands before it.
+    """
+    elements = page.elements
+    lists = {k for k, e in enumerate(elements) if e.tag in ("ul", "ol") and e.linked > 0.75 * e.size}
+    if not lists:
+        return lists
+    begun = elements[best].tag in ARTICLES
+    own: set[int] = set()
+    for at, _, links in page.blocks:
+        around = page.above(at)
+        if best in around:
+            if lists.isdisjoint(around):
+                begun = begun or not links
+            elif begun:
+                own.update(around[:around.index(best)])
+    return lists - own
+
+
 def main_text(source: str | None) -> str:
     """The article of a page, its blocks in page order with a line end between; empty if there is none."""
     if not source:
@@ -222,12 +243,13 @@ def main_text(source: str | None) -> str:
     if not page.blocks:
         return ""
     elements = page.elements
-    best = max(range(len(elements)), key=lambda k: (elements[k].score(), elements[k].size))
+    best = max(range(len(elements)), key=lambda k: (
+        elements[k].score(), elements[k].tag in ARTICLES and elements[k].size > 0, elements[k].size))
     article = [k for k in page.above(best) if elements[k].tag in ARTICLES]
     best = article[-1] if article else best
     # An article element says where the text ends; without one, sections may lie at any level around the best.
     outer = set(page.above(best)[1:2 if article else None])
-    menus = {k for k, e in enumerate(elements) if e.tag in ("ul", "ol") and e.linked > 0.75 * e.size}
+    menus = _menus(page, best)
     found = []
     for at, block, links in page.blocks:
         around = page.above(at)

@@ -142,3 +142,14 @@ LONG = "A long paragraph, with commas, that earns most points of the page. " * 8
 ])
 def test_short_sections_beside_the_longest_stay(page, text):
     assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<ul><li><a>Home</a></ul><article><p>Body<h2>Sources</h2><ol><li><a>One</a><li><a>Two</a></ol></article><ul><li><a>Top</a></ul>",
+     "Body\nSources\nOne\nTwo"),
+    ("<article><ul><li><a>One</a></ul></article>", "One"),
+    (f"<div><ul><li><a>Home</a></ul>{LONG}</div>", LONG.strip()),
+    (f"<div><ul><li><a>Home</a></ul><p>{LONG}<h2>Sources</h2><ul><li><a>One</a></ul></div>", f"{LONG.strip()}\nSources\nOne"),
+])
+def test_link_lists_of_the_article_stay(page, text):
+    assert html_text.main_text(page) == text
