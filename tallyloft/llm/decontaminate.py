@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 from tallyloft.llm.joins import join_checked
 from tallyloft.llm.sampling import fresh_name
 
+#: Letters of scripts that put no spaces between words. The range comes first, as looking up scripts is slow.
+UNSPACED = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters and digits; none for a null text."""
-    line = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case runs of letters and digits; none for a null text.
+
+    In scripts without spaces between words every letter counts as a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    line = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
     return F.when(line == "", F.array().cast("array<string>")).otherwise(F.split(line, " "))
 
 

@@ -47,6 +47,14 @@ def test_leaks_equal_brute_force_on_made_up_rows(spark):
     assert set(got) == {(d, i) for d in (1, 2, 7, 9, None) for i in (10, 15)}
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    items = ["水在标准大气压下的沸点是多少度", "日本で一番高い山はどこですか", "เมืองหลวงของประเทศไทยคือเมืองใด"]
+    docs = [(k, f"前文 before {item}後文 after", 0, "x") for k, item in enumerate(items)] + [(9, "水的沸点 山 เมือง", 0, "x")]
+    got = contained_items(spark.createDataFrame(docs, DOCS),
+                          spark.createDataFrame([(k, item, 0) for k, item in enumerate(items)], ITEMS)).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in got} == {(k, k, 1.0) for k in range(3)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_leaks_equal_brute_force_on_tables(spark, folder):
     tables = [spark.read.parquet(str(data_root() / folder / f"{t}.parquet")) for t in ("documents", "benchmark")]
