@@ -8,26 +8,33 @@ DataFrame. Labels of rows held out by their key's checksum are never learned.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloft.llm.alignment import align_tokens
 from tallyloft.llm.decontaminate import contained_items
 from tallyloft.llm.html_text import main_text_of
 from tallyloft.llm.language import LanguageFilter, language_of, learn_languages
 from tallyloft.llm.quality import learn_quality, quality_of
+from tallyloft.llm.resampling import resample
 from tallyloft.llm.sampling import id_checksum
 from tallyloft.llm.simhash import near_duplicates
 from tallyloft.llm.tokens import read_model, tokens_of
 from tallyloft.llm.topk import top_products
 from tallyloft.llm.toxicity import ToxicityModel, learn_toxicity, toxicity_of
 from tallyloft.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from tallyloft.llm.warc import key_of, page_records, read_archives, write_archives
+from tallyloft.session import shared_dir
+from tallyloft.sources.tables import TableStore
 
 URL_RULES = [
     UrlRule(ALLOW, "com/"), UrlRule(BLOCK, "example.com/en/"), UrlRule(ALLOW, "www.example.com/en/"),
     UrlRule(BLOCK, "net/es/"), UrlRule(BLOCK, "net/fr/"),
 ]
 TOKEN_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -95,6 +102,13 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     return token_digests(read(spark, base_dir, "documents"), token_model(tokenizer_dir))
 
 
+def aligned_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    byte_level = read_model(os.path.join(folder, BYTE_LEVEL_TOKENIZER)).decode()
+    return align_tokens(read(spark, base_dir, "documents"), byte_level, token_model(folder))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document."""
     found = language_of(F.col("text"), language_model(spark, base_dir)).alias("found")
@@ -113,3 +127,17 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     score = quality_of(F.col("text"), learn_quality(docs, read(spark, base_dir, "labels"), ~held_out(4, 2)))
     scored = docs.select("doc_id", held_out(4, 2).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight and rank of every document when a quarter is drawn by likeness to the benchmark's texts."""
+    return resample(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"), percent=25)
+
+
+def archived_pages(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to archives, by default in a new shared folder, and list the records read back from them."""
+    folder = folder or f"{shared_dir(spark)}/archives-{uuid.uuid4().hex[:12]}"
+    written = write_archives(page_records(read(spark, base_dir, "pages")), folder)
+    records = read_archives(TableStore(spark, folder).stage("list", written))
+    return records.select(key_of("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", key_of("refers_to").cast("long").alias("refers_to"))
