@@ -4,47 +4,40 @@ Copies of a text are tokenised and aligned once: texts are grouped by their
 full content, and what a text adds to the counts is weighted by its number of
 copies. The measures then go back to all documents.
 
-Tokens of neither tokenizer reach over a space that follows a word. So a text
-is cut there, and each distinct chunk of a batch is aligned once.
+Inside a task, texts are aligned many at a time: their tokens' ends are offsets
+into one row of bytes, in which both tokenizers' tokens are looked up.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
-import re
-from typing import NamedTuple
+import os
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloft.llm.chars import whole_texts
 from tallyloft.llm.joins import join_checked
-from tallyloft.llm.tokens import MARKER, load_model
+from tallyloft.llm.tokens import MARKER
 from tallyloft.session import shared_dir
 from tallyloft.sources.tables import TableStore
 
-CHUNK_START = re.compile(r"(?<=\S)(?= )")
-BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: A pair's first id counts so many times in its number; ids are below it.
 PAIR = 1 << 32
-#: Characters of chunks that a task remembers.
-TABLE_CHARS = 1 << 24
+#: Characters of texts that are aligned together.
+GROUP_CHARS = 1 << 18
 #: Distinct pairs up to which their counts are sent to every executor (about 16 bytes each).
 BROADCAST_PAIRS = 2_000_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-class Chunk(NamedTuple):
-    """An aligned chunk: the ids of its groups as text, its numbers of tokens, groups and links, and its pairs."""
-
-    groups: str
-    sizes: tuple[int, int, int, int]
-    pairs: list[int]
-
-
 def byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary.
 
@@ -55,77 +48,82 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def align(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> Chunk:
-    """Align two lists of tokens (id and bytes) that cover the same bytes.
+class Side:
+    """One tokenizer's vocabulary: the bytes of every id."""
 
-    A group ends where a token of both ends; a link joins two tokens that share a byte.
-    """
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = len(a[0][1]), len(b[0][1])
-    while True:
-        links.append(a[i][0] * PAIR + b[j][0])
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(",".join(str(t) for t, _ in a[first_a:i]) + "|" + ",".join(str(t) for t, _ in b[first_b:j]))
-            first_a, first_b = i, j
-            if i == len(a):
-                return Chunk(";".join(groups), (len(a), len(b), len(groups), len(links)), links)
-        end_a += len(a[i][1]) if step_a else 0
-        end_b += len(b[j][1]) if step_b else 0
+    def __init__(self, spelling: list[bytes]) -> None:
+        self.spelling = spelling
+        self.lengths = np.array([len(s) for s in spelling], np.int64)
+        #: Every id as text, followed by the sign for another token of its side, the other side's tokens or another group.
+        self.names = np.array([[f"{k}{sign}" for k in range(len(spelling))] for sign in ",|;"], object)
+
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        return b"".join([self.spelling[k] for k in ids]) == text
 
 
 class Aligner:
-    """Aligns texts, remembering the chunks it has met."""
+    """Encodes texts with a byte-level and a SentencePiece tokenizer and aligns their tokens."""
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
-        self.a = tokenizers.Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        alphabet = byte_alphabet()
-        self.a_bytes = {k: bytes(alphabet[c] for c in token) for token, k in self.a.get_vocab(False).items()}
-        self.b, self.apart = load_model(pieces)
-        names = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes.fromhex(m[1]) if (m := BYTE_PIECE.fullmatch(name)) and self.b.is_byte(k) else
-                        name.replace(MARKER, " ").encode() for k, name in enumerate(names)]
-        self.table: dict[str, Chunk | None] = {}
-        self.held = 0
-
-    def chunks(self, text: str) -> list[str]:
-        """The text after a space, cut where no token of either side can reach over."""
-        return CHUNK_START.split(f" {text}") if self.apart else [f" {text}"]
-
-    def learn(self, chunks: list[str]) -> None:
-        """Align all chunks not met before; those that a side's tokens do not spell exactly are marked by None."""
-        new = [c for c in dict.fromkeys(chunks) if c not in self.table]
-        coded = self.a.encode_batch(new, add_special_tokens=False)
-        # The piece model puts a space before a text itself; of a lone one nothing would be left.
-        pieces = self.b.encode([c[1:] for c in new], num_threads=1)
-        for chunk, a, b in zip(new, coded, pieces):
-            a = [(k, self.a_bytes[k]) for k in a.ids]
-            b = [(k, self.b_bytes[k]) for k in b or [self.b.piece_to_id(MARKER)]]
-            spelt = chunk.encode()
-            exact = b"".join(t for _, t in a) == spelt == b"".join(t for _, t in b)
-            self.table[chunk] = align(a, b) if exact else None
-            self.held += len(chunk)
-
-    def aligned(self, text: str | None) -> Chunk | None:
-        """A whole text's groups, sizes and pairs; None if it has no tokens."""
-        if not text:
-            return None
-        chunks = self.chunks(text)
-        self.learn(chunks)
-        found = [self.table[c] for c in chunks]
-        if self.held > TABLE_CHARS:
-            self.table, self.held = {}, 0
-        if None in found:
-            return None
-        groups, sizes, pairs = zip(*found)
-        return Chunk(";".join(groups), tuple(map(sum, zip(*sizes))), [p for each in pairs for p in each])
+        self.first = tokenizers.Tokenizer.from_str(byte_level)
+        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
+        alphabet, vocabulary = byte_alphabet(), self.first.get_vocab(with_added_tokens=False)
+        spelling = [b""] * (max(vocabulary.values()) + 1)
+        for token, k in vocabulary.items():
+            spelling[k] = bytes(alphabet[c] for c in token)
+        self.a = Side(spelling)
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        names = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
+        self.b = Side([bytes([int(name[3:5], 16)]) if self.second.is_byte(k) else name.replace(MARKER, " ").encode()
+                       for k, name in enumerate(names)])
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Both sides' ids of all texts after a space; none where a side's tokens do not spell the text exactly."""
+        coded = self.first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
+        a, b = [c.ids for c in coded], self.second.encode(texts, num_threads=1)  # which puts the space itself
+        for k, text in enumerate(texts):
+            spelt = f" {text}".encode()
+            if not text or not self.a.spells(a[k], spelt) or not self.b.spells(b[k], spelt):
+                a[k], b[k] = [], []
+        return a, b
+
+    def aligned(self, texts: list[str]) -> Iterator[tuple[tuple[int, int, int, int], str, np.ndarray]]:
+        """For every text its numbers of tokens, groups and links, its groups as text, and the pair of every link.
+
+        A group ends where a token of both sides ends. A link is a stretch between neighbouring ends of either side:
+        one token of each side covers it, and no two tokens share more than one.
+        """
+        split = self.encode(texts)
+        count_a, count_b = (np.array([len(ids) for ids in side]) for side in split)
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in split)
+        end_a, end_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        ends = np.sort(np.concatenate([end_a, end_b]), kind="stable")
+        again = np.diff(ends, prepend=0) == 0  # ends of both sides stand here twice
+        edges, shared = ends[~again], ends[again]
+        pairs = a[np.searchsorted(end_a, edges)] * PAIR + b[np.searchsorted(end_b, edges)]
+
+        # In the line of groups, a group's tokens of the first side stand before those of the second.
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        b_until = np.concatenate(([0], np.searchsorted(end_b, shared, "right")))
+        a_until = np.searchsorted(end_a, shared, "right")
+        line = np.empty(len(a) + len(b), object)
+        line[np.arange(len(a)) + b_until[group_a]] = self.a.names[np.where(shared[group_a] == end_a, 1, 0), a]
+        line[np.arange(len(b)) + a_until[group_b]] = self.b.names[np.where(shared[group_b] == end_b, 2, 0), b]
+
+        last_a = np.cumsum(count_a)
+        text_end = np.concatenate(([0], end_a))[last_a]
+        last_link, last_group = np.searchsorted(edges, text_end, "right"), np.searchsorted(shared, text_end, "right")
+        last_token = last_a + np.cumsum(count_b)
+        totals = np.stack([last_a, np.cumsum(count_b), last_group, last_link], axis=1)
+        sizes = np.diff(totals, axis=0, prepend=0)
+        for k, (tokens, links) in enumerate(zip(last_token, last_link)):
+            own = line[tokens - count_a[k] - count_b[k]:tokens].tolist()
+            yield tuple(sizes[k].tolist()), "".join(own)[:-1], pairs[links - sizes[k, 3]:links]
 
 
 @functools.lru_cache(maxsize=2)
 def load_aligner(byte_level: str, pieces: bytes) -> Aligner:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; Spark runs tasks side by side
     return Aligner(byte_level, pieces)
 
 
@@ -143,14 +141,14 @@ def aligned_tokens_of(text: Column, byte_level: str, pieces: bytes) -> Column:
         aligner = load_aligner(byte_level, pieces)
         sizes, digests, ends = np.zeros((len(texts), 4), np.int64), [""] * len(texts), np.zeros(len(texts) + 1, np.int32)
         pairs, links = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for k, text in enumerate(texts):
-            found = aligner.aligned(text.as_py())
-            if found:
-                sizes[k], digests[k] = found.sizes, hashlib.sha256(found.groups.encode()).hexdigest()
-                own, counts = np.unique(np.array(found.pairs, np.int64), return_counts=True)
-                pairs.append(own)
-                links.append(counts)
-                ends[k + 1] = len(own)
+        for start, held in whole_texts((t.as_py() for t in texts), GROUP_CHARS):
+            for k, (numbers, groups, met) in enumerate(aligner.aligned(held), start):
+                if groups:
+                    sizes[k], digests[k] = numbers, hashlib.sha256(groups.encode()).hexdigest()
+                    own, counts = np.unique(met, return_counts=True)
+                    pairs.append(own)
+                    links.append(counts)
+                    ends[k + 1] = len(own)
         counted = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(links))], ["pair", "links"])
         return pa.StructArray.from_arrays(
             [*(pa.array(column) for column in np.ascontiguousarray(sizes.T)), pa.array(digests, pa.string()),
