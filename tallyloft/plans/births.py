@@ -253,12 +253,16 @@ def keyed_births(sheets: DataFrame, places_dim: DataFrame) -> DataFrame:
     return lookup(spliced, area_index(places_dim), {"country": F.col("country"), "area": F.col("area")})
 
 
-def latest_per_key(keyed: DataFrame) -> DataFrame:
-    """One row per (time_id, city_id): latest file, then greater name, then later column."""
+def latest_per_key(keyed: DataFrame, with_source: bool = False) -> DataFrame:
+    """One row per (time_id, city_id): latest file, then greater name, then later column.
+
+    ``with_source`` adds the name of the file that the count comes from.
+    """
     win = F.max(F.struct("received_at", "source_file", "position", "births_count")).alias("w")
     return (keyed.where(F.col("city_id").isNotNull())
             .groupBy("time_id", "city_id").agg(win)
-            .select("time_id", "city_id", F.col("w.births_count").cast("int").alias("births_count")))
+            .select("time_id", "city_id", F.col("w.births_count").cast("int").alias("births_count"),
+                    *([F.col("w.source_file").alias("source_file")] if with_source else [])))
 
 
 def check_quarters(births: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -281,9 +285,9 @@ def births_load(sheets: DataFrame, places_dim: DataFrame, calendar: DataFrame) -
     return births_from(keyed_births(sheets, places_dim), calendar)
 
 
-def births_from(keyed: DataFrame, calendar: DataFrame) -> DataFrame:
+def births_from(keyed: DataFrame, calendar: DataFrame, with_source: bool = False) -> DataFrame:
     """The births fact from keyed cells (see :func:`keyed_births`)."""
-    return check_quarters(latest_per_key(keyed), calendar)
+    return check_quarters(latest_per_key(keyed, with_source), calendar)
 
 
 def births_quarantine(sheets: DataFrame, places_dim: DataFrame) -> DataFrame:

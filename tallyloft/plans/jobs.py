@@ -20,7 +20,10 @@ from tallyloft.plans import births as B
 from tallyloft.plans import checks as C
 from tallyloft.plans import ece as E
 from tallyloft.plans import places as P
+from tallyloft.plans import positions as N
 from tallyloft.plans import reports as R
+from tallyloft.plans import suggestions as S
+from tallyloft.plans import trends as T
 from tallyloft.plans import wages as W
 from tallyloft.plans.merge import merge_births_after
 from tallyloft.plans.warehouse import (
@@ -104,6 +107,16 @@ def annual_births(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.births_annual_totals(wh.births, wh.dim_times)
 
 
+def filled_birth_years(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
+    return T.births_filled_years(wh.births, wh.dim_times)
+
+
+def forecast_births(spark: SparkSession, base_dir: str, year: int = REPORT_YEAR, warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
+    return T.births_forecast(wh.births, wh.dim_times, year)
+
+
 def wide_birth_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.births_wide_staging(RawInputs(spark, base_dir).birth_sheets)
 
@@ -179,6 +192,16 @@ def services_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.facilities_per_city(_wh(spark, base_dir).kindergartens)
 
 
+def services_by_position(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return N.load_services_by_position(spark, RawInputs(spark, base_dir), _root(spark, root, "positions"))
+
+
+def suggested_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawInputs(spark, base_dir)
+    names = S.unmatched_names(raw.birth_sheets, raw.wage_returns, raw.ece_directory, raw.places)
+    return S.place_name_suggestions(names, raw.places)
+
+
 # -- reports --------------------------------------------------------------------
 
 def annual_growth_report(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
@@ -259,6 +282,11 @@ def preschool_sites(spark: SparkSession, base_dir: str, as_of_year: int = REPORT
     return R.preschool_sites(_wh(spark, base_dir, warehouse), as_of_year, country)
 
 
+def reachable_places(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR, radius_km: float = 50.0,
+                     warehouse: str | None = None) -> DataFrame:
+    return N.coverage_within_reach(_wh(spark, base_dir, warehouse), as_of_year, radius_km)
+
+
 def publish_report_views(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
                          warehouse: str | None = None) -> DataFrame:
     """The four reports as views over published tables, loading these first where no warehouse is given."""

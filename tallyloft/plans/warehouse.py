@@ -38,12 +38,13 @@ class Warehouse:
     """The warehouse tables, derived lazily from one delivery of raw inputs."""
 
     def __init__(self, spark: SparkSession, raw: RawInputs, start_year: int = CALENDAR_START,
-                 end_year: int = CALENDAR_END, period: str = "2020Q4"):
+                 end_year: int = CALENDAR_END, period: str = "2020Q4", births_source: bool = False):
         self.spark = spark
         self.raw = raw
         self.start_year = start_year
         self.end_year = end_year
         self.period = period
+        self.births_source = births_source
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str, **kw) -> "Warehouse":
@@ -151,7 +152,7 @@ CLASSIFY = {
 FROM_STAGED = {
     "dim_cities": lambda wh, c: P.cities_from(c("places")),
     "population": lambda wh, c: P.population_from(c("places"), wh.dim_times, wh.period),
-    "births": lambda wh, c: B.births_from(c("births"), wh.dim_times),
+    "births": lambda wh, c: B.births_from(c("births"), wh.dim_times, wh.births_source),
     "earnings": lambda wh, c: W.earnings_from(c("returns")),
     "kindergartens": lambda wh, c: E.kindergartens_from(c("services")),
 }
@@ -169,18 +170,19 @@ SORT_KEYS = {"births": ["time_id", "city_id"], "earnings": ["time_id", "city_id"
 
 def load_tables(spark: SparkSession, raw: RawInputs, root: str, names: Collection[str] = tuple(TABLES),
                 stop_after: str | None = None, period: str = "2020Q4", start_year: int = CALENDAR_START,
-                end_year: int = CALENDAR_END) -> TableStore:
+                end_year: int = CALENDAR_END, births_source: bool = False) -> TableStore:
     """Publish the named tables, their quarantines and all that they refer to under ``root``.
 
     Tables that hold this delivery already are skipped, so the call is safe to
     repeat after a stop. Facts are built from the published dimensions. Each
     table is replaced as a whole, one after the other.
     ``stop_after`` names a step after which to stop (for restart drills).
+    With ``births_source``, births also name the file behind each count.
     """
     store = TableStore(spark, root)
     store.create_namespace()
-    wh = Warehouse(spark, raw, start_year, end_year, period)
-    settings = f"{raw.delivery_id()} {raw.years} {start_year} {end_year} {period}"
+    wh = Warehouse(spark, raw, start_year, end_year, period, births_source)
+    settings = f"{raw.delivery_id()} {raw.years} {start_year} {end_year} {period} {births_source}"
     load_id = hashlib.sha256(settings.encode()).hexdigest()
     facts = [t for t in names if t not in DIMENSIONS]
     wanted = set(names) | (set(DIMENSIONS) if facts else set())
