@@ -32,12 +32,14 @@ def fold_events(events: DataFrame, conversation: str = "conv_id") -> DataFrame:
     ``role`` and ``text``. Events are folded for each message on its own, so a
     long conversation is shared among tasks. The role is that of the message's
     first event. Null texts count as empty; events of unknown kind change nothing.
+    An event that arrives twice counts once; different ones with one sequence
+    number are taken in the order of their texts.
     """
     restarts = F.max(F.when(F.col("kind").isin(EDIT, REGENERATE), F.col("sequence")))
     text = F.struct("sequence", F.coalesce("text", F.lit("")).alias("text"))
     grouped = events.groupBy(conversation, "message").agg(
         F.min("sequence").alias("place"), F.min_by("role", "sequence").alias("role"), restarts.alias("restart"),
-        F.array_sort(F.collect_list(F.when(F.col("kind").isin(DELTA, EDIT), text))).alias("parts"))
+        F.array_sort(F.collect_set(F.when(F.col("kind").isin(DELTA, EDIT), text))).alias("parts"))
     kept = F.filter("parts", lambda p: F.col("restart").isNull() | (p["sequence"] >= F.col("restart")))
     return grouped.select(conversation, "place", F.coalesce("role", F.lit("")).alias("role"),
                           F.array_join(F.transform(kept, lambda p: p["text"]), "").alias("text"))
@@ -47,13 +49,14 @@ def render(messages: DataFrame, conversation: str = "conv_id", learn: str = "ass
     """One row for each conversation: ``formatted`` and ``loss``, the spans to learn from.
 
     A span has the ``start`` (from 0) and ``length`` in characters of an escaped
-    text of role ``learn``. Turns stand in order of ``place``.
+    text of role ``learn``. Turns stand in order of ``place``, those that share one
+    in the order of their rendered lines.
     """
     body = escape(F.col("text"))
     head = F.concat(F.lit("<turn "), F.replace(escape(F.col("role")), F.lit(">"), F.lit("&gt;")), F.lit(">"))
     lined = messages.select(conversation, "place", "role", F.length(head).alias("head"), F.length(body).alias("length"),
                             F.concat(head, body, F.lit(TURN_END)).alias("line"))
-    before = Window.partitionBy(conversation).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(conversation).orderBy("place", "line").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("line")).over(before), F.lit(0)) + F.col("head")
     placed = lined.withColumn("start", start)
     span = F.when(F.col("role") == learn, F.struct("start", F.col("length").cast("long").alias("length")))

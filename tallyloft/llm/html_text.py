@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
+      | <svg\b(?:"[^"]*"|'[^']*'|[^<>"'])*+(?<=/)>
       | <(script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>
       | <(/?)([a-z][a-z0-9:-]*)([^<>]*+)>
@@ -36,10 +37,19 @@ STRUCTURE = PARAGRAPHS | CONTAINERS | BOILERPLATE | {"header"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
 ARTICLES = {"article", "main"}
 REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
+#: Words of these names are about replies whatever stands beside them, as in wp-block-comments or disqus_thread ...
+REPLY_LISTS = {"comments", "disqus", "replies"}
+#: ... but for words that only say whether or how many there are.
+REPLY_STATES = {"allow", "closed", "count", "disabled", "enabled", "has", "link", "no", "off", "on", "open", "with", "without"}
+#: Words that make a comment one of a reader's, as in comment-body; others, like comment-page, may name an opinion column.
+REPLY_PARTS = {"author", "avatar", "body", "content", "date", "item", "meta", "reply", "text", "thread"}
 #: Class names and ids that never stand for a part of the article, not even inside it.
 UNMISTAKABLE = REPLIES | {
-    "ad", "ads", "adbox", "advert", "adverts", "advertisement", "advertising", "share", "sharing", "sponsor", "sponsored",
+    "ad", "ads", "adbox", "advert", "adverts", "advertisement", "advertising", "share", "sharing", "sidebar", "sponsor",
+    "sponsored",
 }
+#: With these words, related names a list of other pages.
+OTHER_PAGES = {"articles", "content", "links", "pages", "posts", "reading", "stories"}
 #: Class names, ids and roles of what is not the article.
 SIDE_NAMES = UNMISTAKABLE | {
     "alert", "banner", "breadcrumb", "breadcrumbs", "complementary", "consent", "contentinfo", "cookie", "cookies",
@@ -98,6 +108,27 @@ def _side_tag(tag: str, attributes: str, inside_article: bool) -> bool:
     return bool(attributes) and tag not in ("html", "body") and HIDDEN.search(attributes) is not None
 
 
+def _side_word(words: list[str], sure: bool, only_known: bool) -> str:
+    """The word by which a name, given as its words, is that of a side part; empty if it is not.
+
+    With ``sure``, as inside an article, the name must be unmistakable: by one word, or by two side words together,
+    as in cookie-notice. With ``only_known``, no word may be unknown.
+    """
+    replies = [w for w in words if w in REPLIES]
+    if replies and not only_known:
+        if not REPLY_LISTS.isdisjoint(words) and REPLY_STATES.isdisjoint(words) or all(
+                w in REPLIES or w in REPLY_PARTS or w in NEUTRAL for w in words):
+            return replies[0]
+    if "related" in words and not only_known and all(w == "related" or w in OTHER_PAGES or w in NEUTRAL for w in words[1:]) \
+            and not OTHER_PAGES.isdisjoint(words):
+        return "related"
+    side = [w for w in words if w in SIDE_NAMES]
+    if not side or any(w not in SIDE_NAMES and w not in NEUTRAL for w in words):
+        return ""
+    plain = [w for w in side if w in UNMISTAKABLE]
+    return plain[0] if plain else side[0] if not sure or len(side) > 1 and not only_known else ""
+
+
 def _side_name(tag: str, attributes: str, inside_article: bool) -> str:
     """The word by which a whole class name, id or role says that the element is a side part; empty if none does."""
     if not attributes or tag in ARTICLES or tag in ("html", "body"):
@@ -106,15 +137,14 @@ def _side_name(tag: str, attributes: str, inside_article: bool) -> str:
         kind = m[1].lower()
         if kind == "id" and tag in ANCHORS:
             continue
-        sure = inside_article or kind == "id" and tag == "section"
-        names = UNMISTAKABLE if sure else SIDE_NAMES
+        section_id = kind == "id" and tag == "section"
         for name in m[2].strip("\"'").split():
             if kind == "role" and name.lower() in SIDE_ROLES:
                 return name.lower()
             words = [w.lower() for w in NAME_BREAK.split(name) if w and not w.isdigit()]
-            found = [w for w in words if w in names]
-            if found and all(w in SIDE_NAMES or w in NEUTRAL for w in words):
-                return found[0]
+            found = _side_word(words, inside_article or section_id, section_id)
+            if found:
+                return found
     return ""
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import os
+import re
 
 import numpy as np
 import pytest
@@ -16,6 +18,8 @@ from tallyloft.llm.jobs import token_model
 from tallyloft.llm.simhash import near_duplicates, one_of_each_group
 from tallyloft.llm.topk import top_products
 
+from ..conftest import data_root
+
 
 def groups(prints, keys, distance):
     """Smallest key reachable over links, by repeated spreading."""
@@ -153,3 +157,35 @@ def test_short_sections_beside_the_longest_stay(page, text):
 ])
 def test_link_lists_of_the_article_stay(page, text):
     assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One <svg/> two</p><p>Three</p></article>", "One two\nThree"),
+    ("<article><p>One <svg class='a>b' /> two <svg><title>Icon</title></svg></p><p>Three</p></article>", "One two\nThree"),
+    *[(f"<article><p>Body</p><div {name}><p>Side, side</div><p>End</article>", "Body\nEnd") for name in (
+        "id=disqus_thread", "class=wp-block-comments", "class='comment-body'", "class=sidebar", "class=cookie-notice",
+        "class=newsletter-signup", "class=related-posts", "id=comments-2034", "class='x fb-comments'")],
+    *[(f"<article><p>Body</p><div {name}><p>Part</div><p>End</article>", "Body\nPart\nEnd") for name in (
+        "class=notice", "class='post comments-open'", "class=no-comments", "class=related-work", "class=cookies", "class=comment-is-free")],
+    ("<div class='post has-comments'><p>Body</div>", "Body"),
+])
+def test_icons_and_unmistakable_side_parts(page, text):
+    assert html_text.main_text(page) == text
+
+
+def plain_article(source):
+    """Blocks of pages whose only markup inside the article is that of the test tables."""
+    body = re.search(r"<article\b[^>]*>(.*?)</article>", source or "", re.S)
+    if not body:
+        return ""
+    inner = re.sub(r"<(script|style|aside|nav|form|footer)\b.*?</\1>|<!--.*?-->", "", body[1], flags=re.S)
+    inner = re.sub(r"""<(div|p)\b[^>]*class=["']?ad["' >].*?</\1>""", "", inner, flags=re.S)
+    blocks = re.split(r"</?(?:p|h[1-6]|li|ul|ol|div|section|blockquote|table|tr|td|th|figure|figcaption|pre)\b[^>]*>", inner)
+    texts = [" ".join(html.unescape(re.sub(r"<br\b[^>]*>", " ", b) if "<br" in b else b).split()) for b in (
+        re.sub(r"<(?!br\b)[^>]*>", "", b) for b in blocks)]
+    return "\n".join(t for t in texts if t)
+
+
+def test_main_text_of_whole_tables_is_the_article(spark):
+    rows = spark.read.parquet(str(data_root() / "sf0.01" / "pages.parquet")).select("html").collect()
+    assert rows and [r.html for r in rows if html_text.main_text(r.html) != plain_article(r.html)] == []

@@ -141,3 +141,13 @@ def test_digests_describe_what_is_read_back(spark):
     assert (row.n_turns, row.turns_sha256) == (2, sha("user\na<é\nassistant\n&😀\n"))
     assert (row.loss_chars, row.loss_sha256) == (2, sha("&😀"))
     assert row.formatted_chars == len("<turn user>a&lt;é</turn>\n<turn assistant>&amp;😀</turn>\n")
+
+
+def test_events_count_once_and_spans_follow_the_lines(spark):
+    # A made-up log: an answer's part arrives twice, and two messages begin at the same place.
+    log = [(1, 1, 5, "delta", "user", "zz"), (1, 2, 5, "delta", "assistant", "an"), (1, 2, 6, "delta", "assistant", "s"),
+           (1, 2, 6, "delta", "assistant", "s"), (1, 3, 7, "delta", "assistant", "Hi"), (1, 3, 7, "delta", "assistant", "Hi")]
+    rendered = chat.render(chat.fold_events(spark.createDataFrame(log, EVENTS)))
+    row = rendered.withColumn("learned", chat.read_loss(F.col("formatted"), F.col("loss"))).first()
+    assert row.learned == "ansHi" and row.formatted.count("<turn ") == 3
+    assert chat.render(chat.fold_events(spark.createDataFrame([], EVENTS))).count() == 0
