@@ -328,18 +328,14 @@ def births_annual_totals(births: DataFrame, calendar: DataFrame) -> DataFrame:
 def wide_staging_columns(sheets: DataFrame) -> DataFrame:
     """The wide staging table's columns: one per area name ignoring case.
 
-    ``ordinal`` is the order in which names first appear (received_at,
-    file, header position); ``column_name`` is the first spelling seen and
-    ``key`` the upper-cased name used in :func:`births_wide_staging`.
+    ``key`` is the upper-cased name used in :func:`births_wide_staging` and
+    ``column_name`` the first spelling seen. ``received_at``, ``source_file``
+    and ``position`` say where that was; they put the columns in order.
     """
-    cols = (sheets.where(F.col("line_no") == 1).select("source_file", "received_at", "line").dropDuplicates()
-            .select("source_file", "received_at",
-                    F.posexplode(F.slice(_fields(F.col("line")), 2, F.greatest(
-                        F.size(_fields(F.col("line"))) - 1, F.lit(0)))).alias("pos", "column_name")))
-    first = (cols.groupBy(F.upper("column_name").alias("key"))
-             .agg(F.min(F.struct("received_at", "source_file", "pos", "column_name")).alias("s")))
-    return first.select(F.row_number().over(Window.orderBy("s")).alias("ordinal"), "key",
-                        F.col("s.column_name").alias("column_name"))
+    received = sheets.where(F.col("line_no") == 1).select("source_file", "received_at").distinct()
+    first = F.min(F.struct("received_at", "source_file", "position", "column_name")).alias("first")
+    return (birth_sheet_headers(sheets).join(received, "source_file")
+            .groupBy(F.upper("column_name").alias("key")).agg(first).select("key", "first.*"))
 
 
 def births_wide_staging(sheets: DataFrame) -> DataFrame:
@@ -347,14 +343,19 @@ def births_wide_staging(sheets: DataFrame) -> DataFrame:
 
     The wide row is a map from upper-cased area name (names compare
     ignoring case) to the cell's count, NULL for an empty cell; a new header
-    name simply adds a key, as a new column would. ``counts[name]`` reads one
-    column; :func:`wide_staging_columns` lists the columns in arrival order.
+    name simply adds a key, as a new column would. Where a header repeats a
+    name, the first cell that is not empty counts. ``counts[name]`` reads one
+    column; :func:`wide_staging_columns` lists the columns and their order.
     A map keeps the staging narrow in the plan: real columns would make the
     schema grow with every distinct area name in the data (thousands per unit
-    of scale, nearly all empty on any row). Each row is built from its own
-    line, with no shuffle.
+    of scale, nearly all empty on any row). Names are put together once for
+    each header; each row is then built from its own line.
     """
-    p = parsed_lines(sheets)
-    counts = F.map_from_entries(F.transform("columns", lambda c: F.struct(
-        F.upper(c["column_name"]), _count_at(F.col("fields"), c["position"]))))
-    return p.select("source_file", "country", "received_at", "time_id", counts.alias("counts"))
+    names = (birth_sheet_headers(sheets).groupBy("source_file", F.upper("column_name").alias("name"))
+             .agg(F.sort_array(F.collect_list("position")).alias("positions"))
+             .groupBy("source_file").agg(F.collect_list(F.struct("name", "positions")).alias("names")))
+    first_count = lambda positions: F.get(F.filter(
+        F.transform(positions, lambda at: _count_at(F.col("fields"), at)), lambda n: n.isNotNull()), F.lit(0))
+    counts = F.map_from_entries(F.transform("names", lambda n: F.struct(n["name"], first_count(n["positions"]))))
+    return (parsed_lines(sheets).join(names, "source_file")
+            .select("source_file", "country", "received_at", "time_id", counts.alias("counts")))

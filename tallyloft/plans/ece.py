@@ -75,7 +75,7 @@ def classify_services(directory: DataFrame, places_dim: DataFrame) -> DataFrame:
     """Distinct directory rows, cleaned and typed, with the first rule each breaks.
 
     Rules in order: ``bad_integer``, ``unmatched_city``, ``clashing_id``
-    (another different row with the same integer id). Clashes are counted
+    (another different row with the same integer id), ``missing_id``. Clashes are counted
     per id with a combinable aggregate and joined back.
     """
     raw = directory.select(*ECE_COLUMNS).dropDuplicates()
@@ -92,7 +92,8 @@ def classify_services(directory: DataFrame, places_dim: DataFrame) -> DataFrame:
     j = keyed.join(ids, "__id", "left")
     reason = (F.when(F.col("__bad_int"), F.lit("bad_integer"))
               .when(F.col("add1_city").isNotNull() & F.col("city_id").isNull(), F.lit("unmatched_city"))
-              .when(F.col("__rows_with_id") > 1, F.lit("clashing_id")))
+              .when(F.col("__rows_with_id") > 1, F.lit("clashing_id"))
+              .when(F.col("__id").isNull(), F.lit("missing_id")))
     return j.withColumn("reason", reason)
 
 

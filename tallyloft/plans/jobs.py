@@ -25,6 +25,7 @@ from tallyloft.plans import reports as R
 from tallyloft.plans import suggestions as S
 from tallyloft.plans import trends as T
 from tallyloft.plans import wages as W
+from tallyloft.plans.frontier import unbeaten_sites
 from tallyloft.plans.merge import merge_births_after
 from tallyloft.plans.warehouse import (
     PublishedWarehouse, Warehouse, load_tables, warehouse_load, warehouse_load_restart,
@@ -282,6 +283,12 @@ def preschool_sites(spark: SparkSession, base_dir: str, as_of_year: int = REPORT
     return R.preschool_sites(_wh(spark, base_dir, warehouse), as_of_year, country)
 
 
+def best_preschool_sites(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR,
+                         warehouse: str | None = None) -> DataFrame:
+    wh = _wh(spark, base_dir, warehouse)
+    return unbeaten_sites(R.site_measures(wh, as_of_year, wh.dim_cities))
+
+
 def reachable_places(spark: SparkSession, base_dir: str, as_of_year: int = REPORT_YEAR, radius_km: float = 50.0,
                      warehouse: str | None = None) -> DataFrame:
     return N.coverage_within_reach(_wh(spark, base_dir, warehouse), as_of_year, radius_km)

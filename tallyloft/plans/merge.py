@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloft.plans import births as B
-from tallyloft.plans.warehouse import Warehouse
+from tallyloft.plans.warehouse import Warehouse, key_checks
 from tallyloft.sources.raw import RawInputs
 from tallyloft.sources.tables import TableStore
 
@@ -31,19 +31,22 @@ def births_changes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return j.withColumn("change", change).where(F.col("change").isNotNull()).select(*CHANGE_COLUMNS)
 
 
-def merge_births(store: TableStore, incoming: DataFrame) -> DataFrame:
+def merge_births(store: TableStore, incoming: DataFrame, merge_id: str, validate=None) -> DataFrame:
     """Publish ``births`` = existing rows untouched by ``incoming`` plus ``incoming``.
 
-    ``incoming`` holds the winners among newer files, one row per key.
-    Returns the change list, published as ``births_changes``: computed from
-    the version before the merge.
+    ``incoming`` holds the winners among newer files, one row per key. Returns
+    the change list, published as ``births_changes``. Both are tagged with the
+    merge: the list is written first, from the version before, so a merge that
+    is repeated, or goes on after a stop, ends with the same list and table.
     """
     existing = store.read("births")
     incoming = store.stage("births-incoming", incoming)
-    store.publish("births_changes", births_changes(existing, incoming))
-    merged = existing.join(incoming.select("time_id", "city_id"), ["time_id", "city_id"], "left_anti") \
-        .unionByName(incoming.select("time_id", "city_id", "births_count"))
-    store.publish("births", merged, sort_by=["time_id", "city_id"])
+    if store.tag("births_changes") != merge_id:
+        store.publish("births_changes", births_changes(existing, incoming), tag=merge_id)
+    if store.tag("births") != merge_id:
+        merged = existing.join(incoming.select("time_id", "city_id"), ["time_id", "city_id"], "left_anti") \
+            .unionByName(incoming.select("time_id", "city_id", "births_count"))
+        store.publish("births", merged, sort_by=["time_id", "city_id"], validate=validate, tag=merge_id)
     return store.read("births_changes")
 
 
@@ -53,26 +56,31 @@ def merge_births_after(spark: SparkSession, raw: RawInputs, root: str,
 
     The births table under ``root`` ends equal to a load of all sheets.
     Quarantined area names of the new files are appended to the quarantine.
+    Merging the same delivery again changes nothing and returns the same list.
     """
     store = TableStore(spark, root)
     store.create_namespace()
+    merge_id = f"{raw.delivery_id()} after {cutoff}"
+    if store.tag("quarantine_births") == merge_id:  # the last step of this merge
+        return store.read("births_changes")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     sheets = raw.birth_sheets
     before_sheets = sheets.where(F.col("received_at") < cut)
     after_sheets = sheets.where(F.col("received_at") >= cut)
     wh = Warehouse(spark, raw)
-    dims = wh.dim_cities
     # Each side's sheets are parsed and keyed once; its table and quarantine
     # both read the staged cells.
     try:
+        dims = store.stage("cities", wh.dim_cities)
+        check = key_checks("births", store, dim_times=wh.dim_times, dim_cities=dims)
         if not store.exists("births"):
             keyed_before = store.stage("keyed-before", B.keyed_births(before_sheets, dims))
-            store.publish("births", B.births_from(keyed_before, wh.dim_times), sort_by=["time_id", "city_id"])
             store.publish("quarantine_births", B.births_quarantine_from(keyed_before, before_sheets))
+            store.publish("births", B.births_from(keyed_before, wh.dim_times), sort_by=["time_id", "city_id"], validate=check)
         keyed_after = store.stage("keyed-after", B.keyed_births(after_sheets, dims))
-        changes = merge_births(store, B.births_from(keyed_after, wh.dim_times))
+        merge_births(store, B.births_from(keyed_after, wh.dim_times), merge_id, check)
         q_new = B.births_quarantine_from(keyed_after, after_sheets)
-        store.publish("quarantine_births", store.read("quarantine_births").unionByName(q_new).dropDuplicates())
+        store.publish("quarantine_births", store.read("quarantine_births").unionByName(q_new).dropDuplicates(), tag=merge_id)
     finally:
         store.clean_scratch()
-    return changes
+    return store.read("births_changes")

@@ -206,10 +206,15 @@ def _nonzero(column: str):
 
 
 def preschool_sites(wh, as_of_year: int, country: str = "Maravia") -> DataFrame:
-    """All that speaks for or against a preschool in each city of one country.
+    """All that speaks for or against a preschool in each city of one country."""
+    return site_measures(wh, as_of_year, wh.dim_cities.where(F.col("country") == country)).drop("country")
+
+
+def site_measures(wh, as_of_year: int, cities: DataFrame) -> DataFrame:
+    """Births, coverage, residents and pay of every given city.
 
     Every fact is reduced to one row per place before it is joined, and every
-    place of the country stays, also one without services, births or earnings.
+    city stays, also one without services, births or earnings.
     """
     y = as_of_year
     cal = _cal(wh.dim_times.where(F.col("calendar_year").between(y - 5, y - 1)))
@@ -221,8 +226,7 @@ def preschool_sites(wh, as_of_year: int, country: str = "Maravia") -> DataFrame:
               .agg(born(y - 1).alias("births_last_year"), born(y - 2).alias("births_year_before"),
                    F.sum("births_count").cast("bigint").alias("births_five_years")))
     pay = wh.earnings.join(cal, "time_id").groupBy("city_id").agg(_mean_pay().alias("avg_weekly_pay"))
-    j = (wh.dim_cities.where(F.col("country") == country)
-         .select(F.col("id").alias("city_id"), "city_ascii", "admin_name")
+    j = (cities.select(F.col("id").alias("city_id"), "city_ascii", "admin_name", "country")
          .join(wh.population.select("city_id", "population"), "city_id", "left")
          .join(facilities_per_city(wh.kindergartens), "city_id", "left")
          .join(births, "city_id", "left").join(pay, "city_id", "left")
@@ -230,7 +234,7 @@ def preschool_sites(wh, as_of_year: int, country: str = "Maravia") -> DataFrame:
          .withColumn("licensed_places", F.coalesce("licensed_places", F.lit(0))))
     growth = exact_percent(F.col("births_last_year") - F.col("births_year_before"), _nonzero("births_year_before"))
     return j.select(
-        "city_id", "city_ascii", "admin_name", "population", "facilities", "licensed_places",
+        "city_id", "city_ascii", "admin_name", "country", "population", "facilities", "licensed_places",
         "births_last_year", "births_five_years", growth.alias("births_growth"),
         exact_percent(F.col("licensed_places"), _nonzero("births_five_years")).alias("coverage_percent"),
         exact_round_div(F.col("population"), _nonzero("facilities")).alias("residents_per_facility"),

@@ -16,8 +16,9 @@ A batch's parts depend only on its input and the parts of earlier batches,
 so a replay after a crash writes the same rows, and parts already committed
 are skipped: nothing is lost or repeated. The births table is the latest
 candidate per (time_id, city_id): an aggregate that combines map-side, so
-arrival order and batch sizes cannot change it. Appends cost O(batch); the
-table itself is computed on read (or materialized with :func:`compact`).
+arrival order and batch sizes cannot change it. A line that arrives again is
+left out; a different line for a quarter that its file has already given fails
+the batch, as it fails the batch load. Appends cost O(batch); the table itself is computed on read (or materialized with :func:`compact`).
 """
 
 from __future__ import annotations
@@ -57,6 +58,18 @@ QUARANTINE_SCHEMA = StructType([
 ])
 
 
+def _new_lines(store: TableStore, data: DataFrame, batch_id: int) -> DataFrame:
+    """Data lines that no earlier batch brought; fails if one repeats a quarter that its file gave before."""
+    quarter = ["source_file", "first_field"]
+    earlier = (store.read_log("sheet_lines", SHEET_SCHEMA, before=batch_id).where(F.col("line_no") > 1)
+               .withColumn("first_field", F.substring_index(F.col("line"), ",", 1))
+               .join(data.select(*quarter).distinct(), quarter, "left_semi"))
+    new = data.join(earlier, data.columns, "left_anti")
+    assert_no_rows(new.join(earlier, quarter, "left_semi").select("source_file", "line_no", "line"),
+                   "quarter repeated in a later batch")
+    return new
+
+
 def process_batch(store: TableStore, places_dim: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of raw sheet lines into the logs (idempotent per batch id)."""
     names = ("sheet_lines", "sheet_headers", "sheet_pending", "birth_candidates", "births_quarantine")
@@ -72,7 +85,7 @@ def process_batch(store: TableStore, places_dim: DataFrame, batch: DataFrame, ba
         batch_headers = lines.where(F.col("line_no") == 1).select("source_file", "line").dropDuplicates(["source_file"])
         new_headers = batch_headers.join(known.select("source_file"), "source_file", "left_anti")
         all_headers = known.unionByName(new_headers)
-        data = lines.where(F.col("line_no") > 1)
+        data = _new_lines(store, lines.where(F.col("line_no") > 1), batch_id)
         held_before = store.read_log("sheet_pending", SHEET_SCHEMA, before=batch_id)
         released = (held_before.join(new_headers.select("source_file"), "source_file", "left_semi")
                     .withColumn("first_field", F.substring_index(F.col("line"), ",", 1)))

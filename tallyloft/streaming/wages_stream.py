@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, LongType, ShortType, StringType, StructField,
                                StructType)
 
-from tallyloft.operators.dimensions import gender_dimension
+from tallyloft.operators.dimensions import calendar_dimension, gender_dimension
 from tallyloft.plans import wages as W
+from tallyloft.plans.births import check_quarters
 from tallyloft.plans.places import places_dimension_load
 from tallyloft.session import shared_dir
 from tallyloft.sources.raw import WAGE_COLUMNS, table_path
@@ -81,12 +82,15 @@ def process_batch(store: TableStore, places_dim: DataFrame, genders: DataFrame,
         keyed.unpersist()
 
 
-def current_earnings(store: TableStore) -> DataFrame:
-    """The earnings table now: keys with one pay pair; conflicting keys retracted."""
+def current_earnings(store: TableStore, calendar: DataFrame) -> DataFrame:
+    """The earnings table now: keys with one pay pair; conflicting keys retracted.
+
+    A return for a quarter outside the calendar fails the job.
+    """
     resolved = store.read_log("wage_resolved", RESOLVED_SCHEMA)
     single = _pair_counts(resolved).where(F.col("pairs") == 1).select(*KEY)
-    return (resolved.join(single, KEY, "left_semi")
-            .select(*KEY, *PAY).dropDuplicates(KEY))
+    return check_quarters(resolved.join(single, KEY, "left_semi")
+                          .select(*KEY, *PAY).dropDuplicates(KEY), calendar)
 
 
 def current_quarantine(store: TableStore) -> DataFrame:
@@ -119,4 +123,4 @@ def wages_stream_job(spark: SparkSession, base_dir: str, root: str | None = None
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return current_earnings(TableStore(spark, root))
+    return current_earnings(TableStore(spark, root), calendar_dimension(spark))

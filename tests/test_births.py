@@ -133,11 +133,13 @@ def test_annual_totals_skip_all_null_years(spark):
 
 def test_wide_staging_has_one_column_per_name_ignoring_case(spark):
     rows = base_rows() + [("d.csv", "Maravia", T1, 1, "TIME_ID,ostmi"), ("d.csv", "Maravia", T1, 2, "2011Q1,3")]
-    cols = [(r.ordinal, r.key, r.column_name) for r in B.wide_staging_columns(sheets(spark, rows)).orderBy("ordinal").collect()]
-    assert [c[2] for c in cols] == ["Tarrowby (to 2009)", "Ostmi", "Tarrowby (from 2010)", "Nowhere", "Lumzel Bay"]
+    cols = B.wide_staging_columns(sheets(spark, rows)).orderBy("received_at", "source_file", "position").collect()
+    assert [c.column_name for c in cols] == ["Tarrowby (to 2009)", "Ostmi", "Tarrowby (from 2010)", "Nowhere", "Lumzel Bay"]
     wide = B.births_wide_staging(sheets(spark, rows))
     assert wide.count() == 5
     assert wide.where("source_file = 'd.csv'").first().counts == {"OSTMI": 3}
+    repeated = [("e.csv", "Maravia", T1, k, line) for k, line in enumerate(["Time_id,Ostmi,OSTMI,ostmi", "2011Q1,,4,5", "2011Q2,,,"], 1)]
+    assert [r.counts for r in B.births_wide_staging(sheets(spark, repeated)).orderBy("time_id").collect()] == [{"OSTMI": 4}, {"OSTMI": None}]
     row = wide.where("source_file = 'a.csv' AND time_id = '2009Q4'").first().counts
     assert row == {"TARROWBY (TO 2009)": 100, "OSTMI": 5, "TARROWBY (FROM 2010)": None, "NOWHERE": 1}
 

@@ -184,6 +184,10 @@ def test_merging_late_sheets_ends_equal_to_a_load_of_all_sheets(spark, scratch,
     assert quarantined == expected
     keys = [(r.time_id, r.city_id) for r in changes.collect()]
     assert len(keys) == len(set(keys))
+    # The same merge again returns the same changes and writes nothing.
+    version = store.current_path("births")
+    assert sorted(map(tuple, merge_births_after(spark, raw, root).collect()), key=str) == sorted(map(tuple, changes.collect()), key=str)
+    assert store.current_path("births") == version
 
 
 REPORTS = ["annual_growth_report", "wage_growth_report", "facilities_population_report",

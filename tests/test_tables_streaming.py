@@ -154,10 +154,26 @@ def test_wages_stream_retracts_conflicting_keys(spark, scratch):
         q = wages_stream.start_wages_stream(spark, src, places(spark), root, max_files_per_trigger=1)
         q.awaitTermination()
         store = TableStore(spark, root)
-        keys = {(r.city_id, r.gender_id) for r in wages_stream.current_earnings(store).collect()}
+        keys = {(r.city_id, r.gender_id) for r in wages_stream.current_earnings(store, calendar_dimension(spark)).collect()}
         if i < 2:
             assert (20, 1) in keys
     assert keys == {(30, 2)}
     reasons = sorted((r.region, r.reason) for r in wages_stream.current_quarantine(store).collect())
     assert reasons == [("Nowhere", "unmatched_region"), ("Tarrowby", "conflicting_values"),
                        ("Tarrowby", "conflicting_values")]
+    # A return beyond the calendar fails the table, as it fails the batch load.
+    with pytest.raises(Exception, match="time_id not in calendar: 2020Q1"):
+        wages_stream.current_earnings(store, calendar_dimension(spark, 2021, 2024)).collect()
+
+
+def test_births_stream_refuses_a_quarter_that_a_file_gave_before(spark, scratch):
+    rows = sheet_lines() + [("a.csv", "Maravia", T0, 9, "2020Q1,11,1")]
+    write_batches(f"{scratch}/src", rows, [[0, 1, 2], [1, 3, 5, 6], [6, 7]])
+    run_stream(spark, f"{scratch}/src", f"{scratch}/state")
+    # A line that arrives again is not counted again.
+    found = births_stream.current_quarantine(TableStore(spark, f"{scratch}/state")).collect()
+    assert [(r.area, r.cells) for r in found] == [("Nowhere", 2)]
+    write_batches(f"{scratch}/src", rows, [[8]], start=3)
+    query = births_stream.start_births_stream(spark, f"{scratch}/src", places(spark), f"{scratch}/state")
+    with pytest.raises(Exception, match="quarter repeated in a later batch"):
+        query.awaitTermination()

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from tallyloft.operators.dimensions import gender_dimension
+from tallyloft.operators.dimensions import calendar_dimension, gender_dimension
 from tallyloft.plans import ece as E
 from tallyloft.plans import wages as W
 from tallyloft.sources.raw import ECE_COLUMNS
@@ -118,7 +118,7 @@ def test_city_lookup_ambiguity(spark):
 def test_every_conflicting_return_reaches_the_stream_quarantine(spark, scratch):
     from decimal import Decimal
 
-    from tallyloft.operators.dimensions import gender_dimension
+    from tallyloft.operators.dimensions import calendar_dimension, gender_dimension
     from tallyloft.sources.tables import TableStore
     from tallyloft.streaming import wages_stream
 
@@ -131,4 +131,4 @@ def test_every_conflicting_return_reaches_the_stream_quarantine(spark, scratch):
         wages_stream.process_batch(store, dims, gender_dimension(spark), rows, batch)
     found = wages_stream.current_quarantine(store).collect()
     assert sorted(int(r.ordinary_time_weekly) for r in found) == [100, 200, 300]
-    assert wages_stream.current_earnings(store).count() == 0
+    assert wages_stream.current_earnings(store, calendar_dimension(spark)).count() == 0
