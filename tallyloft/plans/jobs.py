@@ -27,6 +27,7 @@ from tallyloft.plans import trends as T
 from tallyloft.plans import wages as W
 from tallyloft.plans.frontier import unbeaten_sites
 from tallyloft.plans.merge import merge_births_after
+from tallyloft.plans.refresh import refresh_reports_after
 from tallyloft.plans.warehouse import (
     PublishedWarehouse, Warehouse, load_tables, warehouse_load, warehouse_load_restart,
 )
@@ -304,6 +305,11 @@ def publish_report_views(spark: SparkSession, base_dir: str, as_of_year: int = R
     return R.publish_warehouse_views(spark, PublishedWarehouse(store), as_of_year)
 
 
+def refresh_births_reports(spark: SparkSession, base_dir: str, cutoff: str = "2025-03-01 00:00:00",
+                           as_of_year: int = REPORT_YEAR, root: str | None = None) -> DataFrame:
+    return refresh_reports_after(spark, RawInputs(spark, base_dir), _root(spark, root, "reports"), cutoff, as_of_year)
+
+
 # -- checks ---------------------------------------------------------------------
 
 def raw_key_report(spark: SparkSession, base_dir: str) -> DataFrame:

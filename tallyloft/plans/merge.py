@@ -50,6 +50,21 @@ def merge_births(store: TableStore, incoming: DataFrame, merge_id: str, validate
     return store.read("births_changes")
 
 
+def _cut(cutoff: str):
+    return F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+
+
+def load_births_until(store: TableStore, raw: RawInputs, wh: Warehouse, cutoff: str) -> None:
+    """Publish births and their quarantine from the sheets received before ``cutoff``, if there are none yet."""
+    if not store.exists("births"):
+        sheets = raw.birth_sheets.where(_cut(cutoff))
+        # The sheets are parsed and keyed once; the table and its quarantine both read the staged cells.
+        keyed = store.stage("keyed-before", B.keyed_births(sheets, wh.dim_cities))
+        store.publish("quarantine_births", B.births_quarantine_from(keyed, sheets))
+        store.publish("births", B.births_from(keyed, wh.dim_times), sort_by=["time_id", "city_id"],
+                      validate=key_checks("births", store, dim_times=wh.dim_times, dim_cities=wh.dim_cities))
+
+
 def merge_births_after(spark: SparkSession, raw: RawInputs, root: str,
                        cutoff: str = "2025-03-01 00:00:00") -> DataFrame:
     """Load sheets received before ``cutoff``, then merge the later ones in.
@@ -63,23 +78,15 @@ def merge_births_after(spark: SparkSession, raw: RawInputs, root: str,
     merge_id = f"{raw.delivery_id()} after {cutoff}"
     if store.tag("quarantine_births") == merge_id:  # the last step of this merge
         return store.read("births_changes")
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    sheets = raw.birth_sheets
-    before_sheets = sheets.where(F.col("received_at") < cut)
-    after_sheets = sheets.where(F.col("received_at") >= cut)
+    sheets = raw.birth_sheets.where(~_cut(cutoff))
     wh = Warehouse(spark, raw)
-    # Each side's sheets are parsed and keyed once; its table and quarantine
-    # both read the staged cells.
     try:
-        dims = store.stage("cities", wh.dim_cities)
-        check = key_checks("births", store, dim_times=wh.dim_times, dim_cities=dims)
-        if not store.exists("births"):
-            keyed_before = store.stage("keyed-before", B.keyed_births(before_sheets, dims))
-            store.publish("quarantine_births", B.births_quarantine_from(keyed_before, before_sheets))
-            store.publish("births", B.births_from(keyed_before, wh.dim_times), sort_by=["time_id", "city_id"], validate=check)
-        keyed_after = store.stage("keyed-after", B.keyed_births(after_sheets, dims))
-        merge_births(store, B.births_from(keyed_after, wh.dim_times), merge_id, check)
-        q_new = B.births_quarantine_from(keyed_after, after_sheets)
+        wh.__dict__["dim_cities"] = store.stage("cities", wh.dim_cities)
+        load_births_until(store, raw, wh, cutoff)
+        keyed = store.stage("keyed-after", B.keyed_births(sheets, wh.dim_cities))
+        merge_births(store, B.births_from(keyed, wh.dim_times), merge_id,
+                     key_checks("births", store, dim_times=wh.dim_times, dim_cities=wh.dim_cities))
+        q_new = B.births_quarantine_from(keyed, sheets)
         store.publish("quarantine_births", store.read("quarantine_births").unionByName(q_new).dropDuplicates(), tag=merge_id)
     finally:
         store.clean_scratch()
