@@ -25,6 +25,8 @@ def _exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
     if largest < 2.0 ** 53:
         return (queries @ vectors.T).astype(np.int64)
+    if largest >= 2.0 ** 63:
+        raise OverflowError("components are too large for 64-bit scores; use a smaller scale")
     return queries.astype(np.int64) @ vectors.astype(np.int64).T
 
 

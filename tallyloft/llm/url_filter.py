@@ -103,11 +103,11 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
     these names in ``pages`` are replaced.
     """
     host, path = split_url(F.col(url))
-    parts = pages.select("*", F.struct(host.alias("host"), path.alias("path")).alias("_parts"))
-    parts = parts.withColumn("_found", rule_for(F.col("_parts.host"), F.col("_parts.path"), rules)).withColumn(
-        "_text", F.concat("_parts.host", "_parts.path"))
-    texts = parts.groupBy(F.col("_text").alias("text")).agg(
-        F.first("_found.verdict").alias("verdict")).withColumn("apart", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).checkpoint()
+    own = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict", "margin")]
+    # The page's own columns travel in a struct, so that none of them can clash with those made here.
+    parts = pages.select(F.struct(*own).alias("page"), host.alias("host"), path.alias("path"))
+    parts = parts.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
+    texts = parts.groupBy("text").agg(F.first("found.verdict").alias("verdict")).withColumn("apart", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).checkpoint()
     judged = texts.where(F.col("verdict").isNotNull()).withColumn("accepted", F.col("verdict") == ALLOW)
     open_texts = texts.where(F.col("verdict").isNull() | F.col("apart"))
     ratios = window_ratios(judged.where(~F.col("apart")), open_texts).checkpoint()
@@ -121,8 +121,6 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
         width = good["width"] + bad["width"]
         share = bad["width"] / width if width else 0.5
         margin = F.col("score") - (bad["mean"] + share * (good["mean"] - bad["mean"]))
-    named = scores.where(F.col("verdict").isNull()).select(F.col("text").alias("_text"), margin.alias("_margin"))
-    out = join_checked(parts, named, "_text", "left")
-    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "margin")]
-    return out.select(*own, F.col("_parts.host"), F.col("_parts.path"), F.col("_found.rule"), F.coalesce(
-        "_found.verdict", F.when(F.col("_margin") >= 0, ALLOW).otherwise(BLOCK)).alias("verdict"), F.col("_margin").alias("margin"))
+    named = scores.where(F.col("verdict").isNull()).select("text", margin.alias("margin"))
+    verdict = F.coalesce("found.verdict", F.when(F.col("margin") >= 0, ALLOW).otherwise(BLOCK)).alias("verdict")
+    return join_checked(parts, named, "text", "left").select("page.*", "host", "path", "found.rule", verdict, "margin")

@@ -12,11 +12,11 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyloft.llm import html_text, tokens
+from tallyloft.llm import html_text, tokens, topk
 from tallyloft.llm.components import components
 from tallyloft.llm.jobs import token_model
 from tallyloft.llm.simhash import near_duplicates, one_of_each_group
-from tallyloft.llm.topk import top_products
+from tallyloft.llm.topk import search_block, top_products
 
 from ..conftest import data_root
 
@@ -91,6 +91,27 @@ def test_search_equals_brute_force_with_ties(spark, blocks):
     assert top_products(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_scores_beyond_64_bits_are_refused():
+    large = np.full((2, 4), 2.0 ** 31)
+    with pytest.raises(OverflowError):
+        search_block(np.array([1, 2]), large, np.array([3, 4]), large, 1)
+
+
+def test_search_stops_early_where_few_components_are_large():
+    rng = np.random.default_rng(1)
+    vectors = np.floor(64 * rng.exponential(0.01, (4000, 8)))
+    vectors[:30, 0] += 5000
+    read = []
+    plain = topk._exact_products
+    topk._exact_products = lambda q, v: read.append(len(v)) or plain(q, v)
+    try:
+        row, found, score = search_block(np.array([-1]), vectors[:1], np.arange(4000), vectors, 20)
+    finally:
+        topk._exact_products = plain
+    best = vectors @ vectors[0]
+    assert sorted(score, reverse=True) == sorted(best, reverse=True)[:20] and sum(read) < 1000
+
+
 def test_tokens_equal_the_library(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

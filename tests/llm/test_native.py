@@ -109,6 +109,12 @@ def test_unjudged_addresses_go_by_likeness(spark):
     assert got == {rows[-2]: ALLOW, rows[-1]: BLOCK}
 
 
+def test_other_columns_stay_whatever_their_names(spark):
+    pages = spark.createDataFrame([("http://a.com/x", 1, 2, 3, 4, "old")], "url string, text int, found int, page int, `a.b` int, Host string")
+    row = judge_urls(pages, RULES).first()
+    assert (row.url, row.text, row.found, row.page, row["a.b"], row.host) == ("http://a.com/x", 1, 2, 3, 4, "a.com")
+
+
 def test_no_addresses_at_all(spark):
     assert judge_urls(spark.createDataFrame([], "url string"), RULES).collect() == []
 
