@@ -107,7 +107,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
     # The page's own columns travel in a struct, so that none of them can clash with those made here.
     parts = pages.select(F.struct(*own).alias("page"), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
-    texts = parts.groupBy("text").agg(F.first("found.verdict").alias("verdict")).withColumn("apart", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).checkpoint()
+    texts = parts.groupBy("text").agg(F.first("found.verdict").alias("verdict")).withColumn(
+        "apart", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).checkpoint()
     judged = texts.where(F.col("verdict").isNotNull()).withColumn("accepted", F.col("verdict") == ALLOW)
     open_texts = texts.where(F.col("verdict").isNull() | F.col("apart"))
     ratios = window_ratios(judged.where(~F.col("apart")), open_texts).checkpoint()
