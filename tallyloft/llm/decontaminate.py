@@ -2,8 +2,8 @@
 
 An item is in a document if most of its distinct five-word shingles are. Items
 are partitioned by how many shingles they have, and each partition has its own
-MinHash sketch length: the lowest hashes of an item, just so many that a
-document with enough of its shingles cannot miss them all. Documents are looked
+MinHash sketch length: the rarest, then lowest hashes of an item, just so many
+that a document with enough of its shingles cannot miss them all. Documents are looked
 up whole against these sketches, however long they are, and every candidate is
 then verified on the shingles themselves.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloft.llm.joins import join_checked
+from tallyloft.llm.joins import join_measured
 from tallyloft.llm.sampling import fresh_name
 
 #: Letters of scripts that put no spaces between words. The range comes first, as looking up scripts is slow.
@@ -46,15 +46,22 @@ def _shingles(words: Column, shingle: int) -> Column:
 
 
 def item_sketches(items: DataFrame, shingle: int, containment: float) -> DataFrame:
-    """The sketch of every item (``item``, ``shingles``): one row for each of its lowest hashes.
+    """The sketch of every different item (``content``, ``shingles``): a row for each of its ``hash`` values.
 
     An item of n shingles may miss at most n - ceil(containment * n) of them, so
-    one hash more than that always includes a shingle the document has.
+    any choice of one hash more includes a shingle the document has. Hashes that
+    the fewest items share come first, then the lowest: a phrase with which many
+    items open would bring every document that has it as a candidate for all.
     """
-    hashes = F.transform("shingles", lambda s: F.xxhash64(F.split(s, " ")[0], *[F.split(s, " ")[k] for k in range(1, shingle)]))
+    hashes = F.transform("shingles", lambda s: F.xxhash64(*[F.split(s, " ")[k] for k in range(shingle)]))
     size = F.size("shingles")
     length = size - F.ceil(F.lit(containment) * size).cast("int") + 1
-    return items.where(size > 0).select("item", F.explode(F.slice(F.array_sort(hashes), 1, length)).alias("hash"))
+    each = items.select("content", length.alias("length"), F.explode(hashes).alias("hash"))
+    sharers = each.groupBy("hash").agg(F.count(F.lit(1)).alias("sharers"))
+    ranked = each.join(sharers, "hash").groupBy("content", "length").agg(
+        F.array_sort(F.collect_list(F.struct("sharers", "hash"))).alias("ranked"))
+    return ranked.select("content", F.explode(F.slice("ranked", 1, F.col("length"))).alias("kept")).select(
+        "content", "kept.hash")
 
 
 def contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
@@ -64,26 +71,32 @@ def contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
 
     Items of fewer than ``shingle`` words say too little to be found and match
     nothing, and so do null texts. Where several rows share a key, a pair stands
-    for the best of them. Null keys count as a key of their own.
+    for the best of them. Null keys count as a key of their own. Items with the
+    same shingles are searched for once.
     """
     # Words are a column of their own, so that they are split once and not again for every shingle.
     known = items.select(F.col(item_key).alias("item"), words_of(F.col(item_text)).alias("words")).select(
-        "item", _shingles(F.col("words"), shingle).alias("shingles"))
+        "item", _shingles(F.col("words"), shingle).alias("shingles")).where(F.size("shingles") > 0).withColumn(
+        "content", F.sha2(F.array_join("shingles", "\n"), 256)).checkpoint()
+    contents = known.groupBy("content").agg(F.first("shingles").alias("shingles"))
     own = docs.select(F.col(key).alias("doc"), F.col(text).alias("body"))
     placed = own.select("doc", words_of(F.col("body")).alias("words")).select(
         "doc", "words", F.explode(_places(F.col("words"), shingle)).alias("place"))
     hashed = placed.select("doc", _hash_at(F.col("words"), F.col("place"), shingle).alias("hash"))
-    found = join_checked(hashed, item_sketches(known, shingle, containment).checkpoint(), "hash")
-    candidates = found.select("doc", "item").distinct().checkpoint()
-
-    met = join_checked(own.withColumnRenamed("doc", "own"), candidates, F.col("own").eqNullSafe(F.col("doc")))
-    met = met.select("doc", "item", words_of(F.col("body")).alias("words")).select(
-        "doc", "item", _shingles(F.col("words"), shingle).alias("has"))
-    tested = join_checked(met, known.withColumnRenamed("item", "tested"), F.col("item").eqNullSafe(F.col("tested")))
+    found = join_measured(hashed, item_sketches(contents, shingle, containment).checkpoint(), "hash")
+    candidates = found.select("doc", "content").distinct().checkpoint()
+
+    # A document is split once, then meets all its candidates.
+    wanted = candidates.select(F.col("doc").alias("wanted")).distinct()
+    split = join_measured(own, wanted, F.col("doc").eqNullSafe(F.col("wanted")), "left_semi").select(
+        F.col("doc").alias("own"), words_of(F.col("body")).alias("words")).select(
+        "own", _shingles(F.col("words"), shingle).alias("has"))
+    met = join_measured(split, candidates, F.col("own").eqNullSafe(F.col("doc"))).select("doc", "content", "has")
     share = F.size(F.array_intersect("has", "shingles")) / F.size("shingles")
-    return tested.where(F.size("shingles") > 0).withColumn("containment", share).where(
-        F.col("containment") >= containment).groupBy(F.col("doc").alias(key), F.col("item").alias(item_key)).agg(
-        F.max("containment").alias("containment"))
+    tested = join_measured(met, contents, "content").select("doc", "content", share.alias("containment")).where(
+        F.col("containment") >= containment).groupBy("doc", "content").agg(F.max("containment").alias("containment"))
+    return join_measured(tested, known.select("item", "content").distinct(), "content").groupBy(
+        F.col("doc").alias(key), F.col("item").alias(item_key)).agg(F.max("containment").alias("containment"))
 
 
 def without_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -91,4 +104,4 @@ def without_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     mark = fresh_name(docs, "row_mark")
     marked = docs.withColumn(mark, F.xxhash64(F.col(key), F.col(text)))
     found = contained_items(marked.select(mark, text), items, mark, text, **options).select(mark).distinct()
-    return join_checked(marked, found.checkpoint(), mark, "left_anti").select(*docs.columns)
+    return join_measured(marked, found.checkpoint(), mark, "left_anti").select(*docs.columns)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloft.llm.joins import join_checked
+from tallyloft.llm.joins import join_checked, join_measured
 
 ALLOW, BLOCK = "allow", "block"
 CONTEXT = 4
@@ -108,12 +108,14 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
     parts = pages.select(F.struct(*own).alias("page"), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
     texts = parts.groupBy("text").agg(F.first("found.verdict").alias("verdict")).withColumn(
-        "apart", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).checkpoint()
+        "apart", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).withColumn("number", F.monotonically_increasing_id()).checkpoint()
     judged = texts.where(F.col("verdict").isNotNull()).withColumn("accepted", F.col("verdict") == ALLOW)
     open_texts = texts.where(F.col("verdict").isNull() | F.col("apart"))
     ratios = window_ratios(judged.where(~F.col("apart")), open_texts).checkpoint()
-    scores = join_checked(_windows(open_texts), ratios, "window").groupBy("text", "verdict").agg(
-        F.avg("ratio").alias("score")).checkpoint()
+    # Windows carry the address's number, not the address, which would make them grow with its square.
+    averages = join_checked(_windows(open_texts).select("number", "window"), ratios, "window").groupBy("number").agg(
+        F.avg("ratio").alias("score"))
+    scores = open_texts.select("number", "text", "verdict").join(averages, "number").checkpoint()
     spread = {r["verdict"]: r for r in scores.where(F.col("verdict").isNotNull()).groupBy("verdict").agg(
         F.avg("score").alias("mean"), F.stddev_pop("score").alias("width")).collect()}
     margin = F.lit(0.0)
@@ -124,4 +126,4 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
         margin = F.col("score") - (bad["mean"] + share * (good["mean"] - bad["mean"]))
     named = scores.where(F.col("verdict").isNull()).select("text", margin.alias("margin"))
     verdict = F.coalesce("found.verdict", F.when(F.col("margin") >= 0, ALLOW).otherwise(BLOCK)).alias("verdict")
-    return join_checked(parts, named, "text", "left").select("page.*", "host", "path", "found.rule", verdict, "margin")
+    return join_measured(parts, named, "text", "left").select("page.*", "host", "path", "found.rule", verdict, "margin")

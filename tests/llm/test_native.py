@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloft.llm import chat
-from tallyloft.llm.decontaminate import contained_items, without_items
+from tallyloft.llm.decontaminate import contained_items, item_sketches, without_items
 from tallyloft.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tests.conftest import data_root
 
@@ -47,6 +47,18 @@ def test_leaks_equal_brute_force_on_made_up_rows(spark):
     assert set(got) == {(d, i) for d in (1, 2, 7, 9, None) for i in (10, 15)}
 
 
+def test_items_that_open_alike_share_no_sketch(spark):
+    opening = " ".join(f"opening{k}" for k in range(12))
+    items = [(k, f"{opening} " + " ".join(f"own{k}x{j}" for j in range(20)), 0) for k in range(40)]
+    contents = spark.createDataFrame(items, ITEMS).selectExpr("item_id AS content", "split(text, ' ') AS words").selectExpr(
+        "content", "transform(sequence(1, size(words) - 4), i -> array_join(slice(words, i, 5), ' ')) AS shingles")
+    sketches = item_sketches(contents, 5, 0.8)
+    assert sketches.groupBy("hash").count().where("count > 1").count() == 0
+    docs = [(1, opening, 0, "x"), (2, items[7][1], 0, "x"), (3, f"{items[3][1]} {items[5][1]}", 0, "x")]
+    got = contained_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(2, 7), (3, 3), (3, 5)}
+
+
 def test_items_in_scripts_without_spaces_are_found(spark):
     items = ["水在标准大气压下的沸点是多少度", "日本で一番高い山はどこですか", "เมืองหลวงของประเทศไทยคือเมืองใด"]
     docs = [(k, f"前文 before {item}後文 after", 0, "x") for k, item in enumerate(items)] + [(9, "水的沸点 山 เมือง", 0, "x")]
