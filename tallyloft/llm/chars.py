@@ -32,27 +32,35 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def pieces(text: str, limit: int = BLOCK_CHARS) -> Iterator[str]:
+def pieces(text: str, limit: int = BLOCK_CHARS, by_letters: bool = False) -> Iterator[str]:
     """The text whole, or cut after white space into pieces of at most ``limit`` characters.
 
-    A word longer than ``limit`` is cut inside.
+    With ``by_letters`` it is cut after any character that is no letter, so
+    that no run of letters is cut in scripts without spaces. A word (or run)
+    longer than ``limit`` is cut inside.
     """
     at = 0
     while len(text) - at > limit:
-        cut = max(text.rfind(" ", at, at + limit), text.rfind("\n", at, at + limit)) + 1
+        if by_letters:
+            cut = at + limit
+            while cut > at and text[cut - 1].isalpha():
+                cut -= 1
+        else:
+            cut = max(text.rfind(" ", at, at + limit), text.rfind("\n", at, at + limit)) + 1
         cut = cut if cut > at else at + limit
         yield text[at:cut]
         at = cut
     yield text[at:]
 
 
-def blocks(texts: Iterable[str | None], limit: int = BLOCK_CHARS) -> Iterator[tuple[list[int], list[str]]]:
+def blocks(texts: Iterable[str | None], limit: int = BLOCK_CHARS,
+           by_letters: bool = False) -> Iterator[tuple[list[int], list[str]]]:
     """Positions of texts with their pieces, grouped to about ``limit`` characters; null counts as empty."""
     rows: list[int] = []
     held: list[str] = []
     size = 0
     for row, text in enumerate(texts):
-        for piece in pieces(text or "", limit):
+        for piece in pieces(text or "", limit, by_letters):
             if held and size + len(piece) > limit:
                 yield rows, held
                 rows, held, size = [], [], 0

@@ -64,7 +64,7 @@ def fit_language_filter(texts: list[str], languages: list[str], least: int = 3,
     rates: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for k, name in enumerate(names):
         found = []
-        for _, held in chars.blocks([t for t, x in zip(texts, languages) if x == name]):
+        for _, held in chars.blocks([t for t, x in zip(texts, languages) if x == name], by_letters=True):
             letters, _ = _letters(held)
             found += [np.unique(chars.grams(letters, n)[0], return_counts=True) for n in GRAM_SIZES]
         ids, inverse = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
@@ -105,7 +105,7 @@ def language_scorer(model: LanguageFilter) -> Callable[[pd.Series], pd.DataFrame
         hits = np.zeros((len(texts), n_languages))
         seen = np.zeros(len(texts))
         lettered = np.zeros(len(texts), bool)
-        for rows, held in chars.blocks(texts):
+        for rows, held in chars.blocks(texts, by_letters=True):
             letters, starts = _letters(held)
             np.logical_or.at(lettered, rows, np.maximum.reduceat(letters, starts) > 0)
             for n in GRAM_SIZES if n_languages else ():

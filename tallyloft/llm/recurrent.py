@@ -2,6 +2,8 @@
 
 Inputs are windows of word vectors, shaped (words, windows, features), with
 the number of real words in each window. The output is one logit for each window.
+Words may also come with rows of an embedding table, which is learned with the
+network; the sum of a word's rows is added to its vector as further features.
 """
 
 from __future__ import annotations
@@ -9,15 +11,19 @@ from __future__ import annotations
 import numpy as np
 
 FORWARD, BACKWARD = "f", "b"
+#: Pull of the embedding table towards zero, and the share of embeddings left out at each training step.
+TABLE_DECAY, LEFT_OUT = 1.0, 0.5
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def new_network(n_features: int, hidden: int = 8, seed: int = 7) -> dict[str, np.ndarray]:
+def new_network(n_features: int, hidden: int = 8, seed: int = 7, table: tuple[int, int] = (0, 0)) -> dict[str, np.ndarray]:
+    """Random weights; ``table`` gives the rows and columns of the embedding table, if there is one."""
     rng = np.random.default_rng(seed)
     weights: dict[str, np.ndarray] = {}
+    n_features += table[1]
     for side in (FORWARD, BACKWARD):
         weights |= {
             f"{side}_in": rng.normal(0, 0.4, (n_features, 3 * hidden)),
@@ -28,9 +34,19 @@ def new_network(n_features: int, hidden: int = 8, seed: int = 7) -> dict[str, np
         "look": rng.normal(0, 0.3, (2 * hidden, hidden)), "focus": rng.normal(0, 0.3, hidden),
         "out": rng.normal(0, 0.3, 2 * hidden), "out_bias": np.zeros(1),
     }
+    if table[1]:
+        weights["table"] = rng.normal(0, 0.05, table)
     return {k: v.astype(np.float32) for k, v in weights.items()}
 
 
+def embedded(weights: dict, rows: np.ndarray) -> np.ndarray:
+    """Sum of the table's rows that the last axis of ``rows`` names."""
+    found = weights["table"][rows[..., 0]]
+    for k in range(1, rows.shape[-1]):
+        found += weights["table"][rows[..., k]]
+    return found
+
+
 def _run(weights: dict, side: str, x: np.ndarray, real: np.ndarray, kept: list | None) -> np.ndarray:
     """States after every word in reading direction; padding leaves the state as it was."""
     words, windows, _ = x.shape
@@ -67,9 +83,15 @@ def logits(weights: dict, x: np.ndarray, lengths: np.ndarray, kept: dict | None
     return pooled @ weights["out"] + weights["out_bias"][0]
 
 
-def _gradients(weights: dict, x: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean logistic loss, by backpropagation through time."""
+def _gradients(weights: dict, x: np.ndarray, lengths: np.ndarray, labels: np.ndarray,
+               rows: np.ndarray | None = None, share: np.ndarray | float = 1.0) -> dict[str, np.ndarray]:
+    """Gradients of the mean logistic loss, by backpropagation through time.
+
+    ``share`` scales each word's embedding; 0 leaves it out.
+    """
     kept: dict = {}
+    if rows is not None:
+        x = np.concatenate([x, embedded(weights, rows) * share], axis=2).astype(np.float32)
     error = ((_sigmoid(logits(weights, x, lengths, kept)) - labels) / len(labels)).astype(np.float32)
     states, looked, focus = kept["states"], kept["looked"], kept["focus"]
     to_pooled = error[:, None] * weights["out"]
@@ -83,6 +105,7 @@ def _gradients(weights: dict, x: np.ndarray, lengths: np.ndarray, labels: np.nda
         "focus": np.einsum("tnh,tn->h", looked, to_focus), "look": np.einsum("tni,tnj->ij", states, to_looked),
     }
     hidden = weights["f_state"].shape[0]
+    to_x = np.zeros_like(x)
     for side, part in ((FORWARD, slice(0, hidden)), (BACKWARD, slice(hidden, None))):
         inner = weights[f"{side}_state"]
         to_inputs = np.zeros((*x.shape[:2], 3 * hidden), np.float32)
@@ -101,13 +124,20 @@ def _gradients(weights: dict, x: np.ndarray, lengths: np.ndarray, labels: np.nda
             carried = np.where(real, to_after * keep, total) + to_recurrent @ inner.T
         found[f"{side}_in"] = np.einsum("tni,tnj->ij", x, to_inputs)
         found[f"{side}_bias"] = to_inputs.sum(axis=(0, 1))
+        to_x += to_inputs @ weights[f"{side}_in"].T
+    if rows is not None:
+        size, width = weights["table"].shape
+        at, to_words = rows.reshape(-1), (to_x[:, :, -width:] * share).reshape(-1, width)
+        found["table"] = np.stack([np.bincount(at, np.repeat(column, rows.shape[2]), size) for column in to_words.T],
+                                  axis=1).astype(np.float32)
     return found
 
 
 def train(x: np.ndarray, lengths: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 256,
-          rate: float = 0.01, decay: float = 1e-4, seed: int = 7) -> dict[str, np.ndarray]:
-    """Fit a new network to labelled windows with Adam."""
-    weights = new_network(x.shape[2], seed=seed)
+          rate: float = 0.01, decay: float = 1e-4, seed: int = 7, rows: np.ndarray | None = None,
+          table: tuple[int, int] = (0, 0)) -> dict[str, np.ndarray]:
+    """Fit a new network to labelled windows with Adam; ``rows`` are the words' rows of the embedding table."""
+    weights = new_network(x.shape[2], seed=seed, table=table)
     rng = np.random.default_rng(seed)
     slow = {k: np.zeros_like(v) for k, v in weights.items()}
     scale = {k: np.zeros_like(v) for k, v in weights.items()}
@@ -115,11 +145,17 @@ def train(x: np.ndarray, lengths: np.ndarray, labels: np.ndarray, epochs: int =
     for epoch in range(epochs):
         order = rng.permutation(x.shape[1])
         for at in range(0, x.shape[1], batch):
-            rows = order[at:at + batch]
+            some = order[at:at + batch]
             step += 1
-            for k, g in _gradients(weights, x[:, rows], lengths[rows], labels[rows]).items():
+            if rows is None:
+                found = _gradients(weights, x[:, some], lengths[some], labels[some])
+            else:
+                share = (rng.random((len(x), len(some), 1)) >= LEFT_OUT) / np.float32(1 - LEFT_OUT)
+                found = _gradients(weights, x[:, some], lengths[some], labels[some], rows[:, some], share)
+            for k, g in found.items():
                 slow[k] = 0.9 * slow[k] + 0.1 * g
                 scale[k] = 0.99 * scale[k] + 0.01 * g ** 2
                 move = slow[k] / (1 - 0.9 ** step) / (np.sqrt(scale[k] / (1 - 0.99 ** step)) + 1e-7)
-                weights[k] = (weights[k] - rate * (1 - epoch / epochs) * (move + decay * weights[k])).astype(np.float32)
+                pull = (TABLE_DECAY if k == "table" else decay) * weights[k]
+                weights[k] = (weights[k] - rate * (1 - epoch / epochs) * (move + pull)).astype(np.float32)
     return weights

@@ -39,15 +39,18 @@ def test_toxicity_finds_a_learned_word_anywhere_in_a_text():
     assert len(score(ODD[:0])) == 0
 
 
-def test_network_gradients_equal_differences():
+@pytest.mark.parametrize("table", [(0, 0), (6, 2)])
+def test_network_gradients_equal_differences(table):
     rng = np.random.default_rng(3)
     x, lengths = rng.normal(size=(5, 4, 2)).astype(np.float32), np.array([5, 3, 1, 5])
     labels = np.array([1, 0, 1, 0], np.float32)
-    weights = recurrent.new_network(2, hidden=3)
-    found = recurrent._gradients(weights, x, lengths, labels)
+    weights = recurrent.new_network(2, hidden=3, table=table)
+    rows = rng.integers(0, 6, (5, 4, 3)) if table[1] else None
+    found = recurrent._gradients(weights, x, lengths, labels, rows)
 
     def loss(w):
-        z = recurrent.logits(w, x, lengths).astype(float)
+        inputs = x if rows is None else np.concatenate([x, recurrent.embedded(w, rows)], axis=2)
+        z = recurrent.logits(w, inputs, lengths).astype(float)
         return np.mean(np.log1p(np.exp(z)) - labels * z)
 
     for name, value in weights.items():
@@ -60,6 +63,17 @@ def test_network_gradients_equal_differences():
         assert found[name][at] == pytest.approx((ends[0] - ends[1]) / 2e-2, abs=2e-3), name
 
 
+def test_network_learns_what_only_words_together_tell():
+    rng = np.random.default_rng(5)
+    one, two = rng.integers(0, 2, (2, 1200))
+    rows = rng.permuted(np.stack([one, one, one, one, 2 + two, 2 + two, 2 + two, 2 + two]), axis=0)[:, :, None]
+    labels = (one == 1) & (two == 1)  # words 1 and 3 are harmless without each other
+    nothing, lengths = np.zeros((8, 1200, 1), np.float32), np.full(1200, 8)
+    network = recurrent.train(nothing, lengths, labels.astype(np.float32), epochs=40, batch=64, rows=rows, table=(4, 4))
+    found = recurrent.logits(network, np.concatenate([nothing, recurrent.embedded(network, rows)], axis=2), lengths)
+    assert ((found > 0) == labels).mean() > 0.9
+
+
 def test_quality_measures_and_tables():
     x = measure(pd.Series(["AB c. d!", *ODD], dtype=object))
     assert np.isfinite(x).all() and x[0, 0] == 0.5 and (x[1] == x[2]).all()
