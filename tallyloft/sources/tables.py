@@ -12,7 +12,7 @@ Append-only logs (used by the streaming loads) hold one committed part per
 batch id; a replayed batch whose part is already committed is skipped.
 
 The store never deletes what earlier runs wrote; it removes only scratch
-folders it created itself in the same run.
+folders and versions it created itself in the same run.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ class TableStore:
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._made_this_run: list[str] = []
+        self._published_this_run: list[str] = []
 
     # -- file system helpers -------------------------------------------------
     def _path(self, p: str):
@@ -118,8 +119,14 @@ class TableStore:
         keep = self.tag(name) or "" if tag is None else tag
         p = self._write_version(name, df, sort_by, validate)
         self._mark(p, keep)
+        self._published_this_run.append(p)
         return p
 
+    def withdraw(self, p: str) -> None:
+        """Delete a version that this store published itself; any other folder is refused."""
+        self._published_this_run.remove(p)
+        self._fs(p).delete(self._path(p), True)
+
     def publish_together(self, tables: dict[str, DataFrame], sort_by: dict[str, Sequence[str]] | None = None,
                          validate: dict[str, Callable[[DataFrame], None]] | None = None) -> None:
         """Publish new versions of several tables, none before all are written and valid.
