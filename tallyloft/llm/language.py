@@ -97,7 +97,7 @@ def count_members(bits: np.ndarray, sizes: np.ndarray, n_languages: int) -> np.n
 
 
 def language_scorer(model: LanguageFilter) -> Callable[[pd.Series], pd.DataFrame]:
-    """A function from texts to ``language`` and ``score``."""
+    """A function from texts to ``language``, ``score``, ``known`` and ``grams``."""
     names = np.array([*model.languages, UNDETERMINED], object)
     n_languages = len(model.languages)
 
@@ -116,13 +116,15 @@ def language_scorer(model: LanguageFilter) -> Callable[[pd.Series], pd.DataFrame
                 np.add.at(hits, rows, count_members(model.members(ids), sizes, n_languages))
                 np.add.at(seen, rows, sizes)
         if not n_languages:
-            return pd.DataFrame({"language": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))})
+            return pd.DataFrame({"language": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)),
+                                 "known": np.zeros(len(texts)), "grams": np.zeros(len(texts), np.int64)})
         true = np.maximum(0, hits - seen[:, None] * model.false_rate) / (1 - np.minimum(model.false_rate, 0.999))
         best = true.argmax(axis=1)
         total = true.sum(axis=1)
         sure = np.divide(true.max(axis=1), total, out=np.zeros(len(texts)), where=total > 0)
         return pd.DataFrame({"language": names[np.where(lettered, best, n_languages)],
-                             "score": np.where(lettered, sure, 0.0)})
+                             "score": np.where(lettered, sure, 0.0),
+                             "known": true.max(axis=1) / np.maximum(seen, 1), "grams": seen.astype(np.int64)})
 
     return score
 
@@ -140,7 +142,10 @@ def learn_languages(docs: DataFrame, learn: Column, per_language: int = 1500,
 
 
 def language_of(text: Column, model: LanguageFilter) -> Column:
-    """Struct of ``language`` and ``score`` (0 to 1: the winner's share of all corrected hits).
+    """Struct of ``language``, ``score`` (0 to 1: the winner's share of all corrected hits), ``known`` and ``grams``.
+
+    ``grams`` counts the text's n-grams; ``known`` is the share of them that the
+    winner has, which is low for texts in none of the learned languages.
 
     A null text or one without a letter is ``und`` with score 0. A text whose
     n-grams are all unknown gets the first language with score 0. Ties go to
@@ -148,7 +153,7 @@ def language_of(text: Column, model: LanguageFilter) -> Column:
     """
     score = language_scorer(model)
 
-    @F.pandas_udf("language string, score double")
+    @F.pandas_udf("language string, score double, known double, grams long")
     def apply(texts: pd.Series) -> pd.DataFrame:
         return score(texts)
 
