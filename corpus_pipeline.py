@@ -16,14 +16,26 @@ from pyspark.sql import functions as F
 from tallyloft.llm import jobs
 from tallyloft.llm.decontaminate import without_items
 from tallyloft.llm.language import UNDETERMINED, language_of
+from tallyloft.llm.sampling import fresh_name
 from tallyloft.llm.simhash import one_of_each_group
 from tallyloft.llm.toxicity import toxicity_of
 from tallyloft.session import shared_dir
+from tallyloft.sources.tables import TableStore
+
+#: A text's language must have this share of its n-grams, if it has enough of them.
+LEAST_KNOWN, ENOUGH_GRAMS = 0.3, 30
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without a language: null ones and those without a letter."""
-    return docs.where(language_of(F.col("text"), jobs.language_model(spark, base_dir))["language"] != UNDETERMINED)
+    """Drop texts without a language, and those in none that the labelled documents are written in.
+
+    The first are null or have no letter. Of the second, the likeliest language
+    has few n-grams; texts with fewer than ENOUGH_GRAMS are too short to tell and stay.
+    """
+    found = fresh_name(docs, "found")
+    judged = docs.withColumn(found, language_of(F.col("text"), jobs.language_model(spark, base_dir)))
+    known = (F.col(f"{found}.known") >= LEAST_KNOWN) | (F.col(f"{found}.grams") < ENOUGH_GRAMS)
+    return judged.where((F.col(f"{found}.language") != UNDETERMINED) & known).drop(found)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -55,12 +67,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over ``documents``; each stage's rows are kept in the session's shared folder."""
-    docs = jobs.read(spark, base_dir, "documents")
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex[:12]}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, base_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+def run(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over ``documents``; each one's rows are written to the session's shared folder.
+
+    A run with a ``name`` that was stopped goes on after its last finished
+    stage when it is started again, and a finished one returns its result. Use
+    a new name for new documents. At the end, only the last stage is kept of
+    those that this call has written.
+    """
+    store = TableStore(spark, f"{shared_dir(spark)}/corpus-{name or uuid.uuid4().hex[:12]}")
+    tables = [f"{number}-{label.replace(' ', '-')}" for number, (label, _) in enumerate(STAGES)]
+    done = max((k + 1 for k, table in enumerate(tables) if store.exists(table)), default=0)
+    docs = store.read(tables[done - 1]) if done else jobs.read(spark, base_dir, "documents")
+    written = []
+    for table, (_, stage) in list(zip(tables, STAGES))[done:]:
+        written.append(store.publish(table, stage(spark, docs, base_dir)))
+        docs = store.read(table)
+    for path in written[:-1]:
+        store.withdraw(path)
     return docs
