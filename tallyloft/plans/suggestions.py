@@ -3,7 +3,8 @@
 Two names are at most two edits apart only if deleting up to two letters from
 each can leave the same text. So both sides are looked up by what is left of
 them, and only names that meet there are compared: no name is compared with
-all places.
+all places. A name leaves many such texts, far more than its own size tells, so
+both sides are always dealt over the tasks and never sent whole to each.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ def _leftovers(names: DataFrame, name: str) -> DataFrame:
 
 def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs of distinct ``wanted`` and ``known`` names at most two edits apart, with their ``edits``."""
-    met = (_leftovers(wanted.select("wanted").distinct(), "wanted")
-           .join(_leftovers(known.select("known").distinct(), "known"), "leftover").select("wanted", "known").distinct())
+    # An explicit partition count: short names leave many texts, which adaptive execution would not foresee.
+    n = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = lambda names, name: _leftovers(names.select(name).repartition(n, name).distinct(), name)
+    met = (left(wanted, "wanted").join(left(known, "known").hint("merge"), "leftover")
+           .select("wanted", "known").distinct())
     edits = F.levenshtein("wanted", "known", MOST_EDITS)
     return met.withColumn("edits", edits).where(F.col("edits") >= 0)
 

@@ -59,3 +59,21 @@ def diff(df, con, sql: str, limit: int = 5) -> str | None:
     missing = list((expected - got).elements())[:limit]
     return (f"{sum(got.values())} rows vs {sum(expected.values())} expected; "
             f"unexpected {extra}; missing {missing}")
+
+
+def shuffled_rows(df, column: str) -> int:
+    """Run ``df`` and count the rows with a column of this name that its tasks exchanged."""
+    df.collect()
+
+    def rows(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return rows(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return rows(plan.plan())
+        own = 0
+        if kind == "ShuffleExchangeExec" and column in [plan.output().apply(k).name() for k in range(plan.output().size())]:
+            own = plan.metrics().apply("shuffleRecordsWritten").value()
+        return own + sum(rows(plan.children().apply(k)) for k in range(plan.children().size()))
+
+    return rows(df._jdf.queryExecution().executedPlan())

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyloft.functions.sphere import cell_of, cells_around, distance_km
 from tallyloft.plans import jobs
 from tallyloft.plans.positions import nearest_city
-from tallyloft.plans.suggestions import place_name_suggestions
+from tallyloft.plans.suggestions import close_names, place_name_suggestions
 
+from .compare import shuffled_rows
 from .conftest import data_root
 
 
@@ -135,3 +136,10 @@ def test_suggestions_equal_a_search_over_all_places(spark):
         want |= {(source, name, k, city, where, n) for n, k, city, where in near if n == least <= 2}
     rows = [tuple(r) for r in got.collect()]
     assert set(rows) == want and len(rows) == len(want)
+
+
+def test_texts_left_of_names_are_never_sent_whole_to_each_task(spark):
+    names = spark.createDataFrame([(f"PLACE {k}",) for k in range(20)], "known string")
+    found = close_names(names.withColumnRenamed("known", "wanted"), names)
+    assert found.where("edits = 0").count() == 20
+    assert shuffled_rows(found, "leftover") > 2 * 20 * 20
