@@ -11,6 +11,8 @@ from tallyloft.plans import ece as E
 from tallyloft.plans import wages as W
 from tallyloft.sources.raw import ECE_COLUMNS
 
+from .compare import shuffled_rows
+
 WAGES = "time_id string, region string, gender string, ordinary_time_weekly decimal(18,2), overtime_weekly decimal(18,2), country string"
 PLACES = "id long, city string, city_ascii string, country string"
 
@@ -95,6 +97,13 @@ def test_directory_cleaning_typing_and_quarantine(spark):
                  ("45", "OSTMI", "clashing_id")]
 
 
+def test_only_services_that_may_repeat_are_exchanged(spark):
+    rows = [{"ece_id": str(k), "add1_city": "Tarrowby", "all_children": "5"} for k in range(200)]
+    loaded = E.ece_directory_load(directory(spark, rows + rows[:3]), places(spark))
+    assert loaded.count() == 200
+    assert shuffled_rows(loaded, "service_name") <= 6
+
+
 def test_blank_to_null_is_idempotent_and_keeps_rows(spark):
     d = directory(spark, [{"ece_id": "1", "service_name": " "}, {"ece_id": "1", "service_name": " "}])
     once = E.ece_blank_to_null(d)
