@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tallyloft.operators.dimensions import CALENDAR_COLUMNS
+from tallyloft.operators.lookup import are_few
 from tallyloft.plans.warehouse import TABLES, PublishedWarehouse
 
 KEYS = {"dim_times": ["time_id"], "dim_gender": ["gender_id"], "dim_cities": ["id"], "population": ["time_id", "city_id"],
@@ -81,6 +82,15 @@ def _declared(table: str, field: StructField) -> str:
     return f"{field.name} {field.dataType.simpleString()}" + (f" DEFAULT {default}" if default else "")
 
 
+def rows_beyond(rows: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key is not among those ``held``.
+
+    A few new rows are picked by their keys, so that all others are not shuffled only to be left out.
+    """
+    missing = rows.select(*keys).join(held, keys, "left_anti")
+    return rows.join(F.broadcast(missing), keys, "left_semi") if are_few(missing) else rows.join(held, keys, "left_anti")
+
+
 def insert_rows(spark: SparkSession, database: str, table: str, rows: DataFrame) -> None:
     """Add the rows whose key the named table lacks, so that a repeated insert adds nothing.
 
@@ -92,7 +102,7 @@ def insert_rows(spark: SparkSession, database: str, table: str, rows: DataFrame)
         if f.name in required else F.col(f.name) for f in rows.schema])
     left_out = {c: F.expr(d) for c, d in DEFAULTS.get(table, {}).items() if c not in rows.columns}
     held = spark.table(f"{database}.{table}").select(*KEYS[table])
-    new, columns = checked.withColumns(left_out).join(held, KEYS[table], "left_anti"), ", ".join(rows.columns)
+    new, columns = rows_beyond(checked.withColumns(left_out), held, KEYS[table]), ", ".join(rows.columns)
     view = f"rows_{uuid.uuid4().hex}"
     new.createOrReplaceTempView(view)
     try:

@@ -160,9 +160,9 @@ def test_bad_lines_fail_whatever_is_read_from_them(spark, lines, problem):
 
 
 def test_more_cells_are_compared_by_more_tasks(spark):
-    # Made-up counts of one city, each quarter delivered twice.
+    # Made-up counts of two cities, each quarter delivered twice.
     cells = spark.range(40).selectExpr(
-        "cast(id % 20 as string) time_id", "10L city_id", "timestamp_ntz'2025-01-01' received_at",
+        "cast(id % 20 as string) time_id", "id % 2 + 10 city_id", "timestamp_ntz'2025-01-01' received_at",
         "concat('f', id div 20) source_file", "1 position", "cast(id as int) births_count")
     latest = B.latest_per_key(cells, cells=50 * B.CELLS_A_TASK)
     assert {(r.time_id, r.births_count) for r in latest.collect()} == {(str(k), k + 20) for k in range(20)}

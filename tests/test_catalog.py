@@ -8,11 +8,12 @@ from collections import Counter
 import pytest
 
 from tallyloft.plans import jobs
-from tallyloft.plans.catalog import fill_tables, insert_rows, publish_catalog
+from tallyloft.plans.catalog import fill_tables, insert_rows, publish_catalog, rows_beyond
 from tallyloft.plans.maintenance import open_years
 from tallyloft.plans.warehouse import TABLES, PublishedWarehouse, load_tables
 from tallyloft.sources.raw import RawInputs
 
+from .compare import shuffled_rows
 from .conftest import data_root
 
 REPORTS = {"births_analyse": jobs.annual_growth_report, "salary_analyse": jobs.wage_growth_report,
@@ -45,3 +46,15 @@ def test_views_follow_the_named_tables(spark, scratch):
     assert spark.table(f"{db}.population").where("city_id = -1").first().time_id == "2020Q4"
     with pytest.raises(Exception, match="population.time_id needs a value"):
         insert_rows(spark, db, "population", spark.createDataFrame([(None, -2, 5)], "time_id string, city_id long, population long"))
+
+
+def test_rows_that_a_table_has_already_are_not_exchanged(spark):
+    rows = spark.range(100).selectExpr("id", "concat('service ', id) service_name")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        new = rows_beyond(rows, spark.range(98), ["id"])
+        assert shuffled_rows(new, "service_name") == 0
+        assert sorted(r.id for r in new.collect()) == [98, 99]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
