@@ -143,3 +143,13 @@ def test_years_opened_singly_or_together_give_the_same_tables(spark, scratch, lo
     whole = TableStore(spark, loaded[1])
     assert results[0] == results[1] == {t: rows(whole.read(t)) for t in TABLES}
     assert spark.table("births_analyse").count() == 2
+
+
+def test_services_are_loaded_without_a_copy_of_them_all(spark, scratch, loaded, monkeypatch):
+    copied = []
+    stage = TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda store, label, df: copied.append(label) or stage(store, label, df))
+    store = load_tables(spark, RawInputs(spark, loaded[0]), f"{scratch}/services", ["kindergartens"])
+    assert copied == ["classified_places"]
+    assert rows(store.read("kindergartens").select("ece_id", "city_id")) == [(1, 20)]
+    assert store.read("quarantine_kindergartens").count() == 0
