@@ -121,7 +121,8 @@ def not_null_check(df: DataFrame, cols: Sequence[str], table: str) -> tuple[Data
 
 def foreign_key_check(child: DataFrame, parent: DataFrame, keys: Mapping[str, str],
                       child_table: str, parent_table: str) -> tuple[DataFrame, str]:
-    bad = foreign_key_violations(child.select(*keys.keys()), parent, keys)
+    # Many rows share a reference, so each is looked up once.
+    bad = foreign_key_violations(child.select(*keys.keys()).distinct(), parent, keys)
     return bad, f"foreign key {child_table}({', '.join(keys)}) -> {parent_table}"
 
 

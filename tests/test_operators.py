@@ -124,3 +124,10 @@ def test_cascade_and_restrict(spark):
     remaining, blockers = restrict_delete(dim, request, {"facts": fact})
     assert sorted(r.id for r in remaining.collect()) == [1, 2]
     assert [tuple(r) for r in blockers.collect()] == [(2, "facts", 1)]
+
+
+def test_a_reference_shared_by_many_rows_is_looked_up_once(spark):
+    child = spark.createDataFrame([(1,), (7,), (7,), (7,), (None,)], "city_id long")
+    parent = spark.createDataFrame([(1,)], "id long")
+    bad, _ = foreign_key_check(child, parent, {"city_id": "id"}, "t", "p")
+    assert [r.city_id for r in bad.collect()] == [7]
