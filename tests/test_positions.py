@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloft.functions.sphere import cell_of, cells_around, distance_km
 from tallyloft.plans import jobs
-from tallyloft.plans.positions import nearest_city
+from tallyloft.plans.positions import coverage_within_reach, nearest_city
 from tallyloft.plans.suggestions import close_names, place_name_suggestions
 
 from .compare import shuffled_rows
@@ -109,6 +110,28 @@ def test_coverage_within_reach_equals_a_search_over_all_pairs(spark, name):
     assert sum(r.children * r.coverage_percent / 100 for r in got) == pytest.approx(placed)
 
 
+def test_reach_measures_each_distance_once_and_tells_cities_at_its_edge(spark):
+    # Made up: services close together and on one spot, and cities from well inside the reach to just beyond it.
+    cities = [(k, -41.0 + 0.47 * math.sin(k) * (k % 7) / 6, 174.0 + 0.6 * math.cos(k) * (k % 7) / 6) for k in range(80)]
+    services = [(10 + k % 5, f"{-41 + (k // 3) * 0.0013:.6f}", f"{174 + (k // 3) * 0.0017:.6f}") for k in range(90)]
+    wh = SimpleNamespace(
+        dim_times=spark.createDataFrame([("2024Q1", 2024)], "time_id string, calendar_year int"),
+        births=spark.createDataFrame([("2024Q1", k, k % 9) for k, *_ in cities], "time_id string, city_id long, births_count int"),
+        dim_cities=spark.createDataFrame(cities, "id long, latitude double, longitude double"),
+        kindergartens=spark.createDataFrame(services, "all_children int, latitude string, longitude string"))
+    found = coverage_within_reach(wh, 2025)
+    assert found._jdf.queryExecution().optimizedPlan().toString().upper().count("ASIN(") == 1
+
+    want = {k: [0, 0.0] for k, *_ in cities}
+    for places, lat, lon in services:
+        near = [k for k, *at in cities if km((float(lat), float(lon)), at) <= 50]
+        for k in near:
+            want[k] = [want[k][0] + 1, want[k][1] + 100 * places / sum(other % 9 for other in near)]
+    got = {r.city_id: [r.services_in_reach, r.coverage_percent] for r in found.collect()}
+    assert {0, len(services)} < {n for n, _ in want.values()}  # some cities are in reach of only some services
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
