@@ -167,3 +167,12 @@ def test_more_cells_are_compared_by_more_tasks(spark):
     latest = B.latest_per_key(cells, cells=50 * B.CELLS_A_TASK)
     assert {(r.time_id, r.births_count) for r in latest.collect()} == {(str(k), k + 20) for k in range(20)}
     assert latest.rdd.getNumPartitions() == 50
+
+
+def test_latest_counts_of_a_place_are_not_dealt_out_again_to_be_summed(spark):
+    # Made-up counts of one city in two quarters.
+    cells = spark.createDataFrame([("2020Q1", 1, T0, "a.csv", 1, 5), ("2020Q2", 1, T0, "a.csv", 1, 6)],
+                                  "time_id string, city_id long, received_at timestamp_ntz, source_file string, position int, births_count int")
+    sums = B.latest_per_key(cells, cells=2).groupBy("city_id").agg(F.sum("births_count").alias("births"))
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in sums.collect()] == [(1, 11)]
