@@ -27,18 +27,19 @@ def _unbeaten(goals: Column) -> Column:
     return F.filter(goals, lambda own: ~F.exists(goals, lambda other: _beats(other, own)))
 
 
-def unbeaten_sites(sites: DataFrame) -> DataFrame:
+def unbeaten_sites(sites: DataFrame, cities: int | None = None) -> DataFrame:
     """Cities that none of their country beats, with the number of cities that they beat.
 
     Low coverage, and high growth of births, pay and residents per service are good. Cities that lack one of the
     first three or their population take no part; one without services counts as having the most residents for each.
+    ``cities`` is about how many there are; without it they are counted, which works out all their measures once more.
     """
     residents = F.when(F.col("facilities") == 0, F.lit(float("inf"))).otherwise(F.col("residents_per_facility").cast("double"))
     goals = F.array(-F.col("coverage_percent").cast("double"), F.col("births_growth").cast("double"), "avg_weekly_pay", residents)
     known = reduce(and_, [F.col(c).isNotNull() for c in ("coverage_percent", "births_growth", "avg_weekly_pay", "population")])
     rated = sites.where(known).withColumn("goals", goals)
 
-    groups = F.pmod(F.xxhash64("goals"), F.lit(rated.count() // GROUP_CITIES + 1))
+    groups = F.pmod(F.xxhash64("goals"), F.lit((rated.count() if cities is None else cities) // GROUP_CITIES + 1))
     first = (rated.groupBy("country", groups.alias("part")).agg(F.collect_set("goals").alias("all"))
              .select("country", F.explode(_unbeaten(F.col("all"))).alias("goals")))
     best = first.groupBy("country").agg(F.collect_set("goals").alias("all")).select("country", _unbeaten(F.col("all")).alias("best"))

@@ -60,6 +60,25 @@ def test_frontier_equals_comparing_all_cities(spark, monkeypatch):
     assert {r.city_id: r.beaten for r in got} == want and len(got) == len(want)
 
 
+def test_measures_are_not_worked_out_only_to_count_cities(spark, monkeypatch):
+    monkeypatch.setattr(frontier, "GROUP_CITIES", 2)
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def pay(city_id):
+        worked_out.add(1)
+        return float(city_id)
+
+    number = F.lit(1).cast("decimal(38,2)")
+    sites = spark.range(6).select(
+        F.col("id").alias("city_id"), F.lit("x").alias("city_ascii"), F.lit("y").alias("admin_name"), F.lit("C").alias("country"),
+        number.alias("coverage_percent"), number.alias("births_growth"), pay("id").alias("avg_weekly_pay"),
+        F.lit(1).alias("facilities"), F.lit(10).alias("population"), number.alias("residents_per_facility"))
+    found = frontier.unbeaten_sites(sites, cities=6)
+    assert worked_out.value == 0
+    assert [(r.city_id, r.beaten) for r in found.collect()] == [(5, 5)]
+
+
 def test_every_country_with_rated_cities_has_an_unbeaten_one(spark):
     base = str(data_root() / "sf0.001")
     rows = jobs.best_preschool_sites(spark, base).collect()
