@@ -88,7 +88,8 @@ def refresh_reports_after(spark: SparkSession, raw: RawInputs, root: str, cutoff
     refresh_id = f"{raw.delivery_id()} after {cutoff} as of {as_of_year}"
     try:
         cities = wh.__dict__["dim_cities"] = store.stage("cities", wh.dim_cities)
-        reports = births_reports(wh, store.stage("services", wh.kindergartens), as_of_year)
+        # All that the coverage report needs to know of a service.
+        reports = births_reports(wh, store.stage("services", wh.kindergartens.select("city_id", "all_children")), as_of_year)
         load_births_until(store, raw, wh, cutoff)
         for report in reports.values():
             if not store.exists(report.table):

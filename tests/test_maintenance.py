@@ -153,3 +153,17 @@ def test_services_are_loaded_without_a_copy_of_them_all(spark, scratch, loaded,
     assert copied == ["classified_places"]
     assert rows(store.read("kindergartens").select("ece_id", "city_id")) == [(1, 20)]
     assert store.read("quarantine_kindergartens").count() == 0
+
+
+def test_a_refresh_copies_only_what_reports_need_of_services(spark, scratch, loaded, monkeypatch):
+    copied = {}
+    stage = TableStore.stage
+
+    def noted(store, label, df):
+        copied[label] = df.columns
+        return stage(store, label, df)
+
+    monkeypatch.setattr(TableStore, "stage", noted)
+    assert jobs.refresh_births_reports(spark, loaded[0], root=f"{scratch}/reports").count() == 0
+    assert copied["services"] == ["city_id", "all_children"]
+    assert TableStore(spark, f"{scratch}/reports").read("report_coverage").count() == 1
